@@ -13,8 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorscope.operators import bars as B
+from sectorscope.operators import correlation as C
+from sectorscope.operators import findings as FD
 from sectorscope.operators import features as FT
+from sectorscope.operators import macro as MC
+from sectorscope.operators import market as MK
+from sectorscope.operators import periods as P
+from sectorscope.operators import risk as R
 from sectorscope.operators import sectors as S
+from sectorscope.operators import signals as SG
 from sectorscope.operators import universe as U
 from sectorscope.sources.tables import Tables
 
@@ -95,3 +102,174 @@ def member_return_panel(
     t = Tables(spark, folder)
     feats = FT.symbol_features(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
     return S.member_return_panel(feats, U.sector_universe(t.sector_map), sector)
+
+
+# ---------------------------------------------------------------- correlations and findings
+
+
+def _orders(daily: DataFrame) -> DataFrame:
+    return daily.select("sector_name", "sector_order").distinct()
+
+
+def sector_correlations(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return C.sector_correlations(_daily(Tables(spark, folder), as_of))
+
+
+def correlation_matrix(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    daily = _daily(Tables(spark, folder), as_of)
+    names = S.sector_list(daily)
+    return C.correlation_matrix(C.sector_correlations(daily, names), names)
+
+
+def sector_ranking(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return FD.sector_ranking(sector_metrics(spark, folder, as_of))
+
+
+def top_performer(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return FD.top_performer(sector_metrics(spark, folder, as_of))
+
+
+def worst_performer(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return FD.worst_performer(sector_metrics(spark, folder, as_of))
+
+
+def least_volatile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return FD.least_volatile(sector_metrics(spark, folder, as_of))
+
+
+def best_sharpe(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return FD.best_sharpe(sector_metrics(spark, folder, as_of))
+
+
+def highest_correlation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    daily = _daily(Tables(spark, folder), as_of)
+    return FD.highest_correlation(C.sector_correlations(daily), _orders(daily))
+
+
+def lowest_correlation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    daily = _daily(Tables(spark, folder), as_of)
+    return FD.lowest_correlation(C.sector_correlations(daily), _orders(daily))
+
+
+def _findings(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
+    metrics = S.sector_metrics(daily)
+    found = FD.insights(metrics, C.sector_correlations(daily), _orders(daily))
+    return metrics, found
+
+
+def insights(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return _findings(_daily(Tables(spark, folder), as_of))[1]
+
+
+def executive_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    metrics, found = _findings(_daily(Tables(spark, folder), as_of))
+    return FD.executive_summary(metrics, found)
+
+
+# ---------------------------------------------------------------- periods, market and macro
+
+
+def period_returns(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return P.period_returns(_daily(Tables(spark, folder), as_of), as_of)
+
+
+def weekly_sector_analysis(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return P.weekly_sector_analysis(_daily(Tables(spark, folder), as_of))
+
+
+def stg_market_indices(spark: SparkSession, folder: str) -> DataFrame:
+    return MK.stg_market_indices(Tables(spark, folder).market_indices)
+
+
+def _market(t: Tables, index: str) -> DataFrame:
+    return MK.market_returns(MK.stg_market_indices(t.market_indices), index)
+
+
+def relative_performance(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, index: str = MK.DEFAULT_INDEX
+) -> DataFrame:
+    t = Tables(spark, folder)
+    return MK.relative_performance(_daily(t, as_of), _market(t, index))
+
+
+def relative_volatility(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, index: str = MK.DEFAULT_INDEX
+) -> DataFrame:
+    t = Tables(spark, folder)
+    return MK.relative_volatility(_daily(t, as_of), _market(t, index))
+
+
+def alpha_beta(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, index: str = MK.DEFAULT_INDEX) -> DataFrame:
+    t = Tables(spark, folder)
+    return MK.alpha_beta(_daily(t, as_of), _market(t, index))
+
+
+def market_correlation(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, index: str = MK.DEFAULT_INDEX
+) -> DataFrame:
+    t = Tables(spark, folder)
+    return MK.market_correlation(_daily(t, as_of), _market(t, index))
+
+
+def stg_macro_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    return MC.stg_macro_indicators(Tables(spark, folder).macro_readings)
+
+
+def macro_asof_join(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return MC.macro_asof_join(_daily(t, as_of), t.macro_readings, as_of)
+
+
+def macro_correlation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return MC.macro_correlation(_daily(t, as_of), MC.stg_macro_indicators(t.macro_readings))
+
+
+def macro_factor_exposure(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return MC.macro_factor_exposure(_daily(t, as_of), MC.stg_macro_indicators(t.macro_readings))
+
+
+# ---------------------------------------------------------------- risk and signals
+
+
+def value_at_risk(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, confidence: float = 0.95
+) -> DataFrame:
+    return R.value_at_risk(_daily(Tables(spark, folder), as_of), confidence)
+
+
+def symbol_value_at_risk_approx(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return R.symbol_value_at_risk(FT.period_returns_all_symbols(Tables(spark, folder).stock_prices, as_of))
+
+
+def risk_adjusted_returns(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return R.risk_adjusted_returns(_daily(Tables(spark, folder), as_of))
+
+
+def volatility_clustering(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return R.volatility_clustering(_daily(Tables(spark, folder), as_of))
+
+
+def diversification_weights(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return R.diversification_weights(_daily(Tables(spark, folder), as_of))
+
+
+def min_variance_weights(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return R.min_variance_weights(_daily(Tables(spark, folder), as_of))
+
+
+def sector_index(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return SG.sector_index(_daily(Tables(spark, folder), as_of))
+
+
+def drawdown(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return SG.drawdown(_daily(Tables(spark, folder), as_of))
+
+
+def sector_momentum(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return SG.sector_momentum(_daily(Tables(spark, folder), as_of))
+
+
+def sector_rotation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return SG.sector_rotation(_daily(Tables(spark, folder), as_of))
