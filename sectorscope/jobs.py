@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorscope.operators import bars as B
+from sectorscope.operators import company as CO
 from sectorscope.operators import correlation as C
 from sectorscope.operators import findings as FD
 from sectorscope.operators import features as FT
 from sectorscope.operators import macro as MC
 from sectorscope.operators import market as MK
 from sectorscope.operators import periods as P
+from sectorscope.operators import quality as Q
+from sectorscope.operators import quotes as QT
 from sectorscope.operators import risk as R
+from sectorscope.operators import runs as RN
 from sectorscope.operators import sectors as S
 from sectorscope.operators import signals as SG
 from sectorscope.operators import universe as U
@@ -273,3 +277,82 @@ def sector_momentum(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
 
 def sector_rotation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return SG.sector_rotation(_daily(Tables(spark, folder), as_of))
+
+
+# ---------------------------------------------------------------- data quality and runs
+
+
+def schema_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.schema_validation(Tables(spark, folder).stock_prices)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_not_null(Tables(spark, folder).stock_prices)
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_unique(Tables(spark, folder).stock_prices)
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return Q.check_relationships(t.stock_prices, t.sector_map)
+
+
+def ingest_status(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    universe = U.universe_symbols(t.sector_map)
+    return Q.ingest_status(universe, Q.window_usage(t.stock_prices, universe, as_of))
+
+
+def ingestion_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    universe = U.universe_symbols(t.sector_map)
+    usage = Q.window_usage(t.stock_prices, universe, as_of)
+    return Q.ingestion_metrics(Q.ingest_status(universe, usage), usage)
+
+
+def missing_data(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return Q.missing_data(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
+
+
+def data_freshness(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return Q.data_freshness(Tables(spark, folder).stock_prices, as_of)
+
+
+def anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.anomaly_detection(Tables(spark, folder).stock_prices)
+
+
+def quality_alerts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    counts = Q.check_counts(t.stock_prices, t.sector_map, U.universe_symbols(t.sector_map), as_of)
+    return Q.quality_alerts(counts)
+
+
+def run_health(spark: SparkSession, folder: str) -> DataFrame:
+    return RN.run_health(Tables(spark, folder).run_log)
+
+
+def job_success_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return RN.job_success_rates(RN.run_health(Tables(spark, folder).run_log))
+
+
+def company_enrichment(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return CO.company_enrichment(t.stock_prices, t.companies, as_of)
+
+
+# ---------------------------------------------------------------- quotes
+
+
+def quote_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return QT.quote_feed_lateness(Tables(spark, folder).quote_updates)
+
+
+def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote-built bars (the stream's aggregation, run over the table) against the merged batch bars."""
+    t = Tables(spark, folder)
+    stream_bars = QT.quote_bars(QT.distinct_messages(t.quote_updates))
+    return QT.stream_batch_reconciliation(stream_bars, B.multi_source_merge(t.stock_prices))
