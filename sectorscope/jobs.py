@@ -10,6 +10,9 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorscope.operators import bars as B
@@ -27,7 +30,16 @@ from sectorscope.operators import runs as RN
 from sectorscope.operators import sectors as S
 from sectorscope.operators import signals as SG
 from sectorscope.operators import universe as U
-from sectorscope.sources.tables import Tables
+from sectorscope.plans import daily_batch as DB
+from sectorscope.plans import marts as MT
+from sectorscope.plans import rolling as RL
+from sectorscope.plans import study as ST
+from sectorscope.sources import exports as EX
+from sectorscope.sources import incremental as INC
+from sectorscope.sources import raw_zone as RZ
+from sectorscope.sources.tables import Tables, work_dir
+from sectorscope.streaming import bars as SB
+from sectorscope.streaming import quotes as SQ
 
 DEFAULT_AS_OF = "2025-01-01"
 
@@ -356,3 +368,139 @@ def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     stream_bars = QT.quote_bars(QT.distinct_messages(t.quote_updates))
     return QT.stream_batch_reconciliation(stream_bars, B.multi_source_merge(t.stock_prices))
+
+
+# ---------------------------------------------------------------- sinks, streams and marts
+
+
+def _out(spark: SparkSession, out: str | None, job: str) -> str:
+    return out if out is not None else work_dir(spark, job)
+
+
+def export_enriched_bars(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
+) -> DataFrame:
+    t = Tables(spark, folder)
+    bars = FT.enriched_bars(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
+    return EX.export_enriched_bars(bars, _out(spark, out, "enriched_bars"))
+
+
+def export_metrics_files(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
+) -> DataFrame:
+    """Write the metrics CSV and the correlation-matrix CSV; return the metrics file read back."""
+    base = _out(spark, out, "metrics_files")
+    daily = _daily(Tables(spark, folder), as_of)
+    names = S.sector_list(daily)
+    EX.export_correlation_matrix(
+        C.correlation_matrix(C.sector_correlations(daily, names), names), os.path.join(base, "sector_correlations_csv")
+    )
+    return EX.export_metrics(S.sector_metrics(daily), os.path.join(base, "sector_metrics_csv"))
+
+
+def raw_zone_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Land all raw bars as JSON lines by landing day and read them back; malformed lines go to quarantine."""
+    base = _out(spark, out, "raw_zone_json")
+    RZ.land_json(Tables(spark, folder).stock_prices, os.path.join(base, "zone"))
+    rows, quarantine = RZ.read_json(spark, os.path.join(base, "zone"))
+    quarantine.write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
+    return rows
+
+
+def raw_zone_parquet(spark: SparkSession, folder: str, month: str = "2024-06", out: str | None = None) -> DataFrame:
+    """Land all raw bars as month-partitioned compressed Parquet and read one month back."""
+    path = _out(spark, out, "raw_zone_parquet")
+    RZ.land_parquet(Tables(spark, folder).stock_prices, path)
+    return RZ.read_month(spark, path, month)
+
+
+def bars_incremental_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load every landing day of the raw bars into the staged table, one run per landing year."""
+    table = _out(spark, out, "staged_bars")
+    raw = Tables(spark, folder).stock_prices
+    span = INC.landing_day_range(raw)
+    if span is not None:
+        first, last = span
+        for year in range(first.year, last.year + 1):
+            start = max(first, dt.date(year, 1, 1))
+            end = min(last, dt.date(year, 12, 31))
+            INC.load_landing_days(raw, table, start, end)
+    return INC.read_staged(spark, table)
+
+
+def stream_ingest_bars(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stage the raw bar files as a stream into a checkpointed Parquet table; return the table."""
+    base = _out(spark, out, "stream_ingest_bars")
+    table = os.path.join(base, "table")
+    stream = SB.staged_bar_stream(spark, Tables(spark, folder).path("stock_prices") + "*")
+    SB.start_bar_ingest(stream, table, os.path.join(base, "checkpoint")).awaitTermination()
+    return spark.read.schema(stream.schema).parquet(table)
+
+
+def quote_bar_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the quote snapshots into the upserted daily-bar table; return the table."""
+    base = _out(spark, out, "quote_bar_stream")
+    table = os.path.join(base, "table")
+    stream = SQ.quote_bar_stream(spark, Tables(spark, folder).path("quote_updates") + "*")
+    SQ.start_quote_upsert(stream, table, os.path.join(base, "checkpoint")).awaitTermination()
+    return SQ.read_bars(spark, table)
+
+
+def fact_daily_performance(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stage raw bars as a typed view, build the daily fact table and write it, replacing the previous one."""
+    t = Tables(spark, folder)
+    staged = MT.stage_view(spark, t.stock_prices)
+    facts = MT.fact_daily_performance(staged, U.dim_sectors(t.sector_map)).sortWithinPartitions("price_date")
+    return MT.write_table(facts, _out(spark, out, "fact_daily_performance"))
+
+
+def mart_volatility(
+    spark: SparkSession, folder: str, price_column: str = "adjusted_close", n: int = MT.VOLATILITY_ROWS
+) -> DataFrame:
+    return MT.mart_volatility(B.staged_bars(Tables(spark, folder).stock_prices), price_column, n)
+
+
+def mart_risk_metrics(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
+) -> DataFrame:
+    t = Tables(spark, folder)
+    daily = _daily(t, as_of)
+    mart = MT.mart_risk_metrics(S.sector_metrics(daily), daily, _market(t, MK.DEFAULT_INDEX))
+    return MT.write_table(mart, _out(spark, out, "mart_risk_metrics"))
+
+
+def mart_sector_performance(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
+) -> DataFrame:
+    t = Tables(spark, folder)
+    daily = _daily(t, as_of)
+    mart = MT.mart_sector_performance(S.sector_metrics(daily), daily, _market(t, MK.DEFAULT_INDEX), as_of)
+    return MT.write_table(mart, _out(spark, out, "mart_sector_performance"))
+
+
+def mart_trading_signals(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
+) -> DataFrame:
+    mart = MT.mart_trading_signals(_daily(Tables(spark, folder), as_of))
+    return MT.write_table(mart, _out(spark, out, "mart_trading_signals"))
+
+
+def rolling_sector_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return RL.rolling_sector_metrics(t.stock_prices, U.sector_universe(t.sector_map))
+
+
+def sector_analysis_run(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
+) -> DataFrame:
+    """The whole one-year study (load status, features, metrics, correlations, findings, three CSVs)."""
+    t = Tables(spark, folder)
+    result = ST.run_study(spark, t.stock_prices, t.sector_map, as_of, _out(spark, out, "sector_analysis_run"))
+    return result.metrics
+
+
+def daily_batch_run(
+    spark: SparkSession, folder: str, run_date: str = "2024-12-31", out: str | None = None
+) -> DataFrame:
+    """The weekday batch for ``run_date``; returns one report row per written output."""
+    return DB.run_daily_batch(spark, Tables(spark, folder), run_date, _out(spark, out, "daily_batch_run"))

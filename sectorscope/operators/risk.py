@@ -106,46 +106,53 @@ def diversification_weights(daily: DataFrame) -> DataFrame:
     return v.select("sector_name", "variance", (inv / F.sum(inv).over(Window.partitionBy())).alias("weight"))
 
 
-def _min_variance(cov: np.ndarray) -> np.ndarray:
-    """Long-only minimum-variance weights (w >= 0, sum 1) by a primal active-set method."""
-    n = len(cov)
-    w = np.full(n, 1.0 / n)
-    free = np.ones(n, dtype=bool)
-    for _ in range(50 * n + 50):
-        idx = np.flatnonzero(free)
-        k = len(idx)
-        kkt = np.zeros((k + 1, k + 1))
-        kkt[:k, :k] = 2.0 * cov[np.ix_(idx, idx)]
-        kkt[:k, k] = 1.0
-        kkt[k, :k] = 1.0
-        rhs = np.zeros(k + 1)
-        rhs[k] = 1.0
-        sol = np.linalg.lstsq(kkt, rhs, rcond=None)[0]
-        target = np.zeros(n)
-        target[idx] = sol[:k]
-        if (target[idx] >= -1e-14).all():
-            w = np.clip(target, 0.0, None)
-            w /= w.sum()
-            grad = 2.0 * cov @ w
-            mu = grad[idx].mean() if k else 0.0
-            slack = grad - mu
-            blocked = np.flatnonzero(~free)
-            if len(blocked) == 0 or slack[blocked].min() >= -1e-12 * max(1.0, abs(mu)):
-                return w
-            free[blocked[np.argmin(slack[blocked])]] = True
-        else:
-            step = target - w
-            ratios = np.full(n, np.inf)
-            neg = free & (step < 0)
-            ratios[neg] = -w[neg] / step[neg]
-            j = int(np.argmin(ratios))
-            alpha = min(1.0, ratios[j])
-            w = w + alpha * step
-            w[j] = 0.0
-            free[j] = False
-            w = np.clip(w, 0.0, None)
-            w /= w.sum()
-    return w
+def min_variance_solver():
+    """A solver for long-only minimum-variance weights (w >= 0, sum 1), by a primal active-set method.
+
+    Built as a closure so that Spark ships it to the Python workers by value.
+    """
+
+    def solve_qp(cov: np.ndarray) -> np.ndarray:
+        n = len(cov)
+        w = np.full(n, 1.0 / n)
+        free = np.ones(n, dtype=bool)
+        for _ in range(50 * n + 50):
+            idx = np.flatnonzero(free)
+            k = len(idx)
+            kkt = np.zeros((k + 1, k + 1))
+            kkt[:k, :k] = 2.0 * cov[np.ix_(idx, idx)]
+            kkt[:k, k] = 1.0
+            kkt[k, :k] = 1.0
+            rhs = np.zeros(k + 1)
+            rhs[k] = 1.0
+            sol = np.linalg.lstsq(kkt, rhs, rcond=None)[0]
+            target = np.zeros(n)
+            target[idx] = sol[:k]
+            if (target[idx] >= -1e-14).all():
+                w = np.clip(target, 0.0, None)
+                w /= w.sum()
+                grad = 2.0 * cov @ w
+                mu = grad[idx].mean() if k else 0.0
+                slack = grad - mu
+                blocked = np.flatnonzero(~free)
+                if len(blocked) == 0 or slack[blocked].min() >= -1e-12 * max(1.0, abs(mu)):
+                    return w
+                free[blocked[np.argmin(slack[blocked])]] = True
+            else:
+                step = target - w
+                ratios = np.full(n, np.inf)
+                neg = free & (step < 0)
+                ratios[neg] = -w[neg] / step[neg]
+                j = int(np.argmin(ratios))
+                alpha = min(1.0, ratios[j])
+                w = w + alpha * step
+                w[j] = 0.0
+                free[j] = False
+                w = np.clip(w, 0.0, None)
+                w /= w.sum()
+        return w
+
+    return solve_qp
 
 
 def min_variance_weights(daily: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -172,6 +179,7 @@ def min_variance_weights(daily: DataFrame, names: list[str] | None = None) -> Da
         for j in range(i, n):
             aggs.append(F.covar_samp(slots[i], slots[j]).alias(f"c_{i}_{j}"))
     stats = complete.agg(*aggs)
+    solve_qp = min_variance_solver()
 
     def solve(batches):
         for pdf in batches:
@@ -182,7 +190,7 @@ def min_variance_weights(daily: DataFrame, names: list[str] | None = None) -> Da
                 for i in range(n):
                     for j in range(i, n):
                         cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"]
-                w = _min_variance(cov)
+                w = solve_qp(cov)
                 var = float(w @ cov @ w)
                 yield pd.DataFrame({"sector_name": names, "weight": w, "portfolio_variance": var})
 
