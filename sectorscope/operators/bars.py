@@ -308,6 +308,9 @@ MULTI_SOURCE_MERGE_SQL = (
     "FROM (" + USABLE_ROWS_SQL + ") u) WHERE pick = 1"
 )
 
+# The streamed staging table: staged rows with repeated deliveries counted once.
+STREAM_STAGED_BARS_SQL = "SELECT DISTINCT * FROM (" + STG_STOCK_PRICES_SQL + ")"
+
 PRICE_HISTORY_SCAN_SQL = (
     "SELECT symbol, price_date, open_price, high_price, low_price, close_price, volume, adjusted_close, "
     "created_at, source FROM (" + DAY_ROWS_SQL + ") d "

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from sectorscope.operators.bars import CLEAN_BARS_SQL
+from sectorscope.operators.features import SYMBOL_FEATURES_SQL
+from sectorscope.operators.sectors import SECTOR_METRICS_SQL
+
 ENRICHED_BARS = StructType(
     [
         StructField("price_date", DateType()),
@@ -68,3 +72,20 @@ def export_correlation_matrix(matrix: DataFrame, path: str) -> DataFrame:
     _csv(matrix.coalesce(1), path)
     fields = [StructField("sector", StringType())] + [StructField(c, DoubleType()) for c in matrix.columns[1:]]
     return _read_csv(matrix.sparkSession, path, StructType(fields))
+
+
+# Reference statements in DuckDB SQL for what the exports read back, for the
+# default ``as_of`` of 2025-01-01.
+
+# Each kept universe bar of the year: its raw columns joined to its features.
+EXPORT_ENRICHED_BARS_SQL = (
+    "WITH f AS (" + SYMBOL_FEATURES_SQL + "), c AS (" + CLEAN_BARS_SQL + ") "
+    "SELECT c.price_date, c.open_price, c.high_price, c.low_price, c.close_price, c.volume, c.adjusted_close, "
+    "f.daily_return, f.cumulative_return, f.volatility_30d, f.ma_20, f.ma_50, f.symbol "
+    "FROM f JOIN c USING (symbol, price_date)"
+)
+
+# The metrics file: one line per sector.
+EXPORT_METRICS_FILES_SQL = (
+    "SELECT sector_name AS sector, total_return_1y, volatility_1y, sharpe_ratio FROM (" + SECTOR_METRICS_SQL + ")"
+)

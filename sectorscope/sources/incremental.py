@@ -105,3 +105,29 @@ def landing_day_range(raw: DataFrame) -> tuple[dt.date, dt.date] | None:
     if row is None or row.a is None:
         return None
     return row.a, row.b
+
+
+# Reference statement in DuckDB SQL over a ``stock_prices`` view: the table after
+# every landing day has been loaded at least once.
+BARS_INCREMENTAL_LOAD_SQL = """
+SELECT symbol, price_date, source, open_price, high_price, low_price, close_price, volume, adjusted_close, created_at
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY symbol, price_date, source
+           ORDER BY created_at DESC, close_price DESC, open_price DESC NULLS LAST, high_price DESC NULLS LAST,
+                    low_price DESC NULLS LAST, volume DESC NULLS LAST, adjusted_close DESC NULLS LAST) AS pick
+  FROM (
+    SELECT symbol, source, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS price_date,
+           CASE WHEN NOT isnan(open_price) THEN open_price END AS open_price,
+           CASE WHEN NOT isnan(high_price) THEN high_price END AS high_price,
+           CASE WHEN NOT isnan(low_price) THEN low_price END AS low_price,
+           close_price, volume,
+           CASE WHEN NOT isnan(adjusted_close) THEN adjusted_close END AS adjusted_close,
+           created_at
+    FROM stock_prices
+    WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+      AND CAST(try_strptime(date, '%Y-%m-%d') AS DATE) >= DATE '2020-01-01'
+      AND close_price > 0 AND NOT isnan(close_price) AND volume > 0
+  )
+) WHERE pick = 1
+"""

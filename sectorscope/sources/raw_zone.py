@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sectorscope.functions.columns import parse_day, utc_day
+from sectorscope.operators.bars import DAY_ROWS_SQL
 from sectorscope.sources.schemas import STOCK_PRICES
 
 CORRUPT = "_corrupt_record"
@@ -76,3 +77,17 @@ def read_month(spark: SparkSession, path: str, month: str, schema: StructType =
     """The rows of one trading month; the filter on the partition column prunes every other month."""
     full = StructType(list(schema.fields) + [StructField("trade_month", StringType())])
     return spark.read.schema(full).parquet(path).where(F.col("trade_month") == month).drop("trade_month")
+
+
+# Reference statements in DuckDB SQL over a ``stock_prices`` view.
+
+_RAW_COLUMNS_SQL = "symbol, date, open_price, high_price, low_price, close_price, volume, adjusted_close, created_at, source"
+
+# The JSON zone reads back every raw row unchanged.
+RAW_ZONE_JSON_SQL = "SELECT " + _RAW_COLUMNS_SQL + " FROM stock_prices"
+
+# The Parquet zone's 2024-06 partition: rows whose valid day falls in that month.
+RAW_ZONE_PARQUET_SQL = (
+    "SELECT " + _RAW_COLUMNS_SQL + " FROM (" + DAY_ROWS_SQL + ") d "
+    "WHERE price_date >= DATE '2024-06-01' AND price_date < DATE '2024-07-01'"
+)
