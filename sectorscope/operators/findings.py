@@ -160,12 +160,17 @@ def executive_summary(metrics: DataFrame, found: DataFrame) -> DataFrame:
         ("correlation", 1, "high_a", F.format_string("Most correlated: %s <-> %s (%s)", "high_a", "high_b", _num(F.col("high_corr")))),
         ("correlation", 2, "low_a", F.format_string("Least correlated: %s <-> %s (%s)", "low_a", "low_b", _num(F.col("low_corr")))),
     ]
-    parts = [
-        f.where(F.col(present).isNotNull()).select(
-            F.lit(section).alias("section"), F.lit(no).cast("int").alias("line_no"), text.alias("text")
-        )
-        for section, no, present, text in lines
-    ]
+    # One pass over the findings row: each present finding becomes one line.
+    entries = F.array(
+        *[
+            F.when(
+                F.col(present).isNotNull(),
+                F.struct(F.lit(section).alias("section"), F.lit(no).cast("int").alias("line_no"), text.alias("text")),
+            )
+            for section, no, present, text in lines
+        ]
+    )
+    found_lines = f.select(F.explode(entries).alias("e")).where(F.col("e").isNotNull()).select("e.*")
     w = Window.orderBy("sector_order", "sector_name")
     per_sector = metrics.select(
         F.lit("sectors").alias("section"),
@@ -178,10 +183,7 @@ def executive_summary(metrics: DataFrame, found: DataFrame) -> DataFrame:
             _num(F.col("sharpe_ratio")),
         ).alias("text"),
     )
-    out = parts[0]
-    for p in parts[1:] + [per_sector]:
-        out = out.unionByName(p)
-    return out
+    return found_lines.unionByName(per_sector)
 
 
 # Reference statements in DuckDB SQL (as_of 2025-01-01).

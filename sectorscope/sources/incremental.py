@@ -23,6 +23,8 @@ from sectorscope.operators.bars import landing_bars
 from sectorscope.sources.tables import checkpoint_root
 
 KEY = ["symbol", "price_date", "source"]
+# Above this many touched trading days the merge reads the table through a semi join instead.
+MAX_PRUNED_DAYS = 5_000
 
 STAGED_TABLE = StructType(
     [
@@ -59,6 +61,22 @@ def _existing(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
+def _day_partitions(spark: SparkSession, table: str, days: list[dt.date]) -> DataFrame | None:
+    """The table's rows on ``days``, reading only those day folders; None if none exists yet.
+
+    A glob over the day folders lists just the touched partitions instead of
+    discovering every partition of the table; days without a folder yet
+    simply match nothing.
+    """
+    if not days:
+        return None
+    pattern = f"{table.rstrip('/')}/price_date={{{','.join(sorted(d.isoformat() for d in days))}}}"
+    try:
+        return spark.read.schema(STAGED_TABLE).option("basePath", table).parquet(pattern).select(*COLUMNS)
+    except AnalysisException:
+        return None
+
+
 def _day_start_micros(day: dt.date) -> int:
     return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
 
@@ -78,16 +96,23 @@ def load_landing_days(raw: DataFrame, table: str, first_day, last_day=None) -> i
         (F.col("created_at") >= F.timestamp_micros(F.lit(lo))) & (F.col("created_at") < F.timestamp_micros(F.lit(hi)))
     )
     landed = landed.where(utc_day("created_at").between(F.lit(first.isoformat()).cast("date"), F.lit(last.isoformat()).cast("date")))
-    fresh = _latest(landing_bars(landed))
-    existing = _existing(spark, table)
-    if existing is not None:
-        touched = fresh.select("price_date").distinct()
-        kept = existing.join(touched, "price_date", "left_semi")
-        merged = _latest(kept.unionByName(fresh))
+    # The merged landing rows are checkpointed once: both the list of touched
+    # trading days and the merge read them without rescanning the raw bars.
+    fresh = _latest(landing_bars(landed)).checkpoint()
+    # Touched trading days are distinct calendar dates, so the list is bounded by
+    # the calendar, not by the row count; reading just those day folders keeps a
+    # run's cost proportional to what it touches.
+    days = [r.price_date for r in fresh.select("price_date").distinct().collect()]
+    if len(days) <= MAX_PRUNED_DAYS:
+        kept = _day_partitions(spark, table, days)
+    else:
+        existing = _existing(spark, table)
+        kept = None if existing is None else existing.join(fresh.select("price_date").distinct(), "price_date", "left_semi")
+    if kept is not None:
+        # Materialise before writing: the merge reads partitions it is about to replace.
+        merged = _latest(kept.unionByName(fresh)).repartition("price_date").checkpoint()
     else:
-        merged = fresh
-    # Materialise before writing: the merge reads partitions it is about to replace.
-    merged = merged.repartition("price_date").checkpoint()
+        merged = fresh.repartition("price_date")
     n = merged.count()
     if n:
         (
