@@ -37,7 +37,7 @@ from sectorscope.plans import study as ST
 from sectorscope.sources import exports as EX
 from sectorscope.sources import incremental as INC
 from sectorscope.sources import raw_zone as RZ
-from sectorscope.sources.tables import Tables, work_dir
+from sectorscope.sources.tables import Tables, checkpoint_root, work_dir
 from sectorscope.streaming import bars as SB
 from sectorscope.streaming import quotes as SQ
 
@@ -93,6 +93,17 @@ def _daily(t: Tables, as_of: str) -> DataFrame:
     return S.sector_daily_returns(feats, members)
 
 
+def _daily_saved(t: Tables, as_of: str) -> DataFrame:
+    """The sector-day returns, checkpointed to the shared folder.
+
+    Jobs that name pivot columns after the sectors present, or use the
+    sector-day rows several times, compute them once: the bars are scanned a
+    single time and the sector list is read from the small saved result.
+    """
+    checkpoint_root(t.spark)
+    return _daily(t, as_of).checkpoint()
+
+
 def _series(t: Tables, as_of: str) -> DataFrame:
     members = U.sector_universe(t.sector_map)
     feats = FT.symbol_features(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
@@ -109,7 +120,7 @@ def sector_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 
 
 def sector_return_panel(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return S.sector_return_panel(_daily(Tables(spark, folder), as_of))
+    return S.sector_return_panel(_daily_saved(Tables(spark, folder), as_of))
 
 
 def member_return_panel(
@@ -128,11 +139,11 @@ def _orders(daily: DataFrame) -> DataFrame:
 
 
 def sector_correlations(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return C.sector_correlations(_daily(Tables(spark, folder), as_of))
+    return C.sector_correlations(_daily_saved(Tables(spark, folder), as_of))
 
 
 def correlation_matrix(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    daily = _daily(Tables(spark, folder), as_of)
+    daily = _daily_saved(Tables(spark, folder), as_of)
     names = S.sector_list(daily)
     return C.correlation_matrix(C.sector_correlations(daily, names), names)
 
@@ -158,12 +169,12 @@ def best_sharpe(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def highest_correlation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    daily = _daily(Tables(spark, folder), as_of)
+    daily = _daily_saved(Tables(spark, folder), as_of)
     return FD.highest_correlation(C.sector_correlations(daily), _orders(daily))
 
 
 def lowest_correlation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    daily = _daily(Tables(spark, folder), as_of)
+    daily = _daily_saved(Tables(spark, folder), as_of)
     return FD.lowest_correlation(C.sector_correlations(daily), _orders(daily))
 
 
@@ -174,11 +185,11 @@ def _findings(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def insights(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return _findings(_daily(Tables(spark, folder), as_of))[1]
+    return _findings(_daily_saved(Tables(spark, folder), as_of))[1]
 
 
 def executive_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    metrics, found = _findings(_daily(Tables(spark, folder), as_of))
+    metrics, found = _findings(_daily_saved(Tables(spark, folder), as_of))
     return FD.executive_summary(metrics, found)
 
 
@@ -272,7 +283,7 @@ def diversification_weights(spark: SparkSession, folder: str, as_of: str = DEFAU
 
 
 def min_variance_weights(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return R.min_variance_weights(_daily(Tables(spark, folder), as_of))
+    return R.min_variance_weights(_daily_saved(Tables(spark, folder), as_of))
 
 
 def sector_index(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -390,7 +401,7 @@ def export_metrics_files(
 ) -> DataFrame:
     """Write the metrics CSV and the correlation-matrix CSV; return the metrics file read back."""
     base = _out(spark, out, "metrics_files")
-    daily = _daily(Tables(spark, folder), as_of)
+    daily = _daily_saved(Tables(spark, folder), as_of)
     names = S.sector_list(daily)
     EX.export_correlation_matrix(
         C.correlation_matrix(C.sector_correlations(daily, names), names), os.path.join(base, "sector_correlations_csv")
@@ -464,7 +475,7 @@ def mart_risk_metrics(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
     t = Tables(spark, folder)
-    daily = _daily(t, as_of)
+    daily = _daily_saved(t, as_of)
     mart = MT.mart_risk_metrics(S.sector_metrics(daily), daily, _market(t, MK.DEFAULT_INDEX))
     return MT.write_table(mart, _out(spark, out, "mart_risk_metrics"))
 
@@ -473,7 +484,7 @@ def mart_sector_performance(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
     t = Tables(spark, folder)
-    daily = _daily(t, as_of)
+    daily = _daily_saved(t, as_of)
     mart = MT.mart_sector_performance(S.sector_metrics(daily), daily, _market(t, MK.DEFAULT_INDEX), as_of)
     return MT.write_table(mart, _out(spark, out, "mart_sector_performance"))
 
@@ -481,7 +492,7 @@ def mart_sector_performance(
 def mart_trading_signals(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
-    mart = MT.mart_trading_signals(_daily(Tables(spark, folder), as_of))
+    mart = MT.mart_trading_signals(_daily_saved(Tables(spark, folder), as_of))
     return MT.write_table(mart, _out(spark, out, "mart_trading_signals"))
 
 
