@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.functions.columns import LOOKBACK_DAYS, as_date
-from sectorscope.operators.bars import CLEAN_BARS_SQL, clean_bars
+from sectorscope.operators.bars import CLEAN_BARS_SQL, clean_bars, usable_bars
 from sectorscope.operators.features import by_symbol
 from sectorscope.operators.sectors import metric_columns
 from sectorscope.operators.universe import SECTOR_UNIVERSE_SQL
@@ -31,8 +31,13 @@ def _month_starts_after(day, until):
 
 
 def month_end_as_ofs(raw: DataFrame) -> DataFrame:
-    """as_of = first day of the month after M, for every month M from the first to the last with a clean bar."""
-    span = clean_bars(raw).agg(
+    """as_of = first day of the month after M, for every month M from the first to the last with a clean bar.
+
+    Clean bars cover exactly the days of the usable rows (the choice among a
+    day's rows keeps the day), so the span is a plain aggregate over the scan
+    with no shuffle of rows.
+    """
+    span = usable_bars(raw).agg(
         F.trunc(F.min("price_date"), "month").alias("m0"), F.trunc(F.max("price_date"), "month").alias("m1")
     )
     return span.select(
@@ -42,9 +47,9 @@ def month_end_as_ofs(raw: DataFrame) -> DataFrame:
 
 def rolling_sector_metrics(raw: DataFrame, members: DataFrame) -> DataFrame:
     """(as_of, sector_name, total_return_1y, volatility_1y, sharpe_ratio) for every month-end as_of."""
+    # The month-end dates stay in the plan (a semi join, broadcast once measured)
+    # rather than being fetched to the driver, so the bars are scanned once.
     as_ofs = month_end_as_ofs(raw)
-    lo = as_ofs.agg(F.min("as_of")).scalar()
-    hi = as_ofs.agg(F.max("as_of")).scalar()
 
     w = by_symbol()
     bars = clean_bars(raw).join(members.select("symbol").distinct(), "symbol", "left_semi")
@@ -68,7 +73,7 @@ def rolling_sector_metrics(raw: DataFrame, members: DataFrame) -> DataFrame:
     firsts = (
         tagged.where(F.col("r").isNotNull())
         .select("sector_name", "price_date", "r", F.explode(_month_starts_after(lower, until)).alias("as_of"))
-        .where((F.col("as_of") >= lo) & (F.col("as_of") <= hi))
+        .join(as_ofs, "as_of", "left_semi")
         .groupBy("as_of", "sector_name", "price_date")
         .agg(F.sum("r").alias("e"), F.count(F.lit(1)).alias("c"))
     )
@@ -80,7 +85,7 @@ def rolling_sector_metrics(raw: DataFrame, members: DataFrame) -> DataFrame:
         "s",
         "n",
         F.explode(_month_starts_after(F.col("price_date"), F.date_add("price_date", LOOKBACK_DAYS))).alias("as_of"),
-    ).where((F.col("as_of") >= lo) & (F.col("as_of") <= hi))
+    ).join(as_ofs, "as_of", "left_semi")
 
     joined = windows.join(firsts, ["as_of", "sector_name", "price_date"], "left")
     n = F.col("n") - F.coalesce(F.col("c"), F.lit(0))
