@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorscope.functions.columns import LOOKBACK_DAYS, as_date
+from sectorscope.functions.columns import LOOKBACK_DAYS
 from sectorscope.operators.bars import CLEAN_BARS_SQL, clean_bars, usable_bars
 from sectorscope.operators.features import by_symbol
 from sectorscope.operators.sectors import metric_columns

@@ -20,7 +20,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from sectorscope.functions.columns import utc_day
 from sectorscope.operators.bars import landing_bars
-from sectorscope.sources.tables import checkpoint_root
+from sectorscope.sources.tables import checkpoint_root, read_day_partitions
 
 KEY = ["symbol", "price_date", "source"]
 # Above this many touched trading days the merge reads the table through a semi join instead.
@@ -61,22 +61,6 @@ def _existing(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
-def _day_partitions(spark: SparkSession, table: str, days: list[dt.date]) -> DataFrame | None:
-    """The table's rows on ``days``, reading only those day folders; None if none exists yet.
-
-    A glob over the day folders lists just the touched partitions instead of
-    discovering every partition of the table; days without a folder yet
-    simply match nothing.
-    """
-    if not days:
-        return None
-    pattern = f"{table.rstrip('/')}/price_date={{{','.join(sorted(d.isoformat() for d in days))}}}"
-    try:
-        return spark.read.schema(STAGED_TABLE).option("basePath", table).parquet(pattern).select(*COLUMNS)
-    except AnalysisException:
-        return None
-
-
 def _day_start_micros(day: dt.date) -> int:
     return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
 
@@ -104,7 +88,8 @@ def load_landing_days(raw: DataFrame, table: str, first_day, last_day=None) -> i
     # run's cost proportional to what it touches.
     days = [r.price_date for r in fresh.select("price_date").distinct().collect()]
     if len(days) <= MAX_PRUNED_DAYS:
-        kept = _day_partitions(spark, table, days)
+        kept = read_day_partitions(spark, table, "price_date", days, STAGED_TABLE)
+        kept = kept.select(*COLUMNS) if kept is not None else None
     else:
         existing = _existing(spark, table)
         kept = None if existing is None else existing.join(fresh.select("price_date").distinct(), "price_date", "left_semi")

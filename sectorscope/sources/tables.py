@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sectorscope.sources.schemas import TABLES
 
@@ -36,6 +38,24 @@ class Tables:
         return table_path(self.folder, name)
 
 
+def read_day_partitions(
+    spark: SparkSession, table: str, column: str, days: list, schema: StructType
+) -> DataFrame | None:
+    """Rows of a day-partitioned Parquet table on ``days`` only; None when no such folder exists yet.
+
+    A glob over the ``column=day`` folders lists just those partitions instead
+    of discovering every partition of the table, so a merge that touches a few
+    days costs the same however long the table's history is.
+    """
+    if not days:
+        return None
+    pattern = f"{table.rstrip('/')}/{column}={{{','.join(sorted(d.isoformat() for d in days))}}}"
+    try:
+        return spark.read.schema(schema).option("basePath", table).parquet(pattern)
+    except AnalysisException:
+        return None
+
+
 _LOCAL_ROOTS: dict[str, str] = {}
 
 

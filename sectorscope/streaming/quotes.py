@@ -17,14 +17,13 @@ watermark on ``received_at``.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from sectorscope.operators.quotes import quote_bars
 from sectorscope.sources.schemas import QUOTE_UPDATES
-from sectorscope.sources.tables import checkpoint_root
+from sectorscope.sources.tables import checkpoint_root, read_day_partitions
 
 BAR_TABLE = StructType(
     [
@@ -61,24 +60,23 @@ def read_bars(spark: SparkSession, table: str) -> DataFrame:
 
 
 def upsert_bars(changed: DataFrame, table: str) -> None:
-    """Replace the rows of ``changed``'s keys in ``table``, rewriting only the trading days they touch."""
+    """Replace the rows of ``changed``'s keys in ``table``, rewriting only the trading days they touch.
+
+    A micro-batch touches few trading days (the touched dates are bounded by the
+    calendar), so only those day folders are read and rewritten.
+    """
     spark = changed.sparkSession
     checkpoint_root(spark)
-    try:
-        existing = read_bars(spark, table)
-    except AnalysisException:
-        existing = None
-    changed = changed.select(*COLUMNS)
+    changed = changed.select(*COLUMNS).checkpoint()
+    days = [r.trade_date for r in changed.select("trade_date").distinct().collect()]
+    existing = read_day_partitions(spark, table, "trade_date", days, BAR_TABLE)
     if existing is not None:
-        days = changed.select("trade_date").distinct()
-        kept = existing.join(days, "trade_date", "left_semi").join(
-            changed.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti"
-        )
-        merged = kept.unionByName(changed)
+        existing = existing.select(*COLUMNS)
+        kept = existing.join(changed.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
+        # Materialise before writing: the merge reads partitions it is about to replace.
+        merged = kept.unionByName(changed).repartition("trade_date").checkpoint()
     else:
-        merged = changed
-    # Materialise before writing: the merge reads partitions it is about to replace.
-    merged = merged.repartition("trade_date").checkpoint()
+        merged = changed.repartition("trade_date")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
