@@ -1,7 +1,7 @@
 """The weekday batch for one run date, as one Spark application.
 
 Steps, in order: ingest the bars that landed on the run date into the staged
-table (incremental, idempotent), validate the raw bars, stage them as a
+table (incremental, idempotent), validate that day's raw bars, stage them as a
 typed view, rebuild the daily fact table, refresh the three sector marts,
 run the quality tests, compute the ingestion metrics and raise alerts.
 Every output is a table replaced in place, so a rerun of the same run date
@@ -35,10 +35,11 @@ def run_daily_batch(spark: SparkSession, tables: Tables, run_date, out: str) ->
     incremental.load_landing_days(raw, staged_table, run_day)
     outputs["staged_bars"] = staged_table
 
-    # 2. validate the raw bars.
+    # 2. validate the bars that landed on the run date.
+    landed = incremental.landed_rows(raw, run_day)
     for name, df in (
-        ("schema_validation", quality.schema_validation(raw)),
-        ("check_not_null", quality.check_not_null(raw)),
+        ("schema_validation", quality.schema_validation(landed)),
+        ("check_not_null", quality.check_not_null(landed)),
     ):
         outputs[name] = os.path.join(out, name)
         marts.write_table(df, outputs[name])

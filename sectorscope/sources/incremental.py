@@ -65,21 +65,31 @@ def _day_start_micros(day: dt.date) -> int:
     return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
 
 
-def load_landing_days(raw: DataFrame, table: str, first_day, last_day=None) -> int:
-    """Merge the rows landed on ``first_day`` .. ``last_day`` (UTC days of ``created_at``) into ``table``.
+def landed_rows(raw: DataFrame, first_day, last_day=None) -> DataFrame:
+    """Raw rows whose ``created_at`` falls on the UTC days ``first_day`` .. ``last_day``.
 
-    Returns the number of merged keys written.  The landing-time range is a
-    timestamp predicate the Parquet scan can use to skip row groups.
+    The landing-time range is a timestamp predicate the Parquet scan can use
+    to skip row groups.
     """
-    spark = raw.sparkSession
-    checkpoint_root(spark)
     first = dt.date.fromisoformat(str(first_day))
     last = dt.date.fromisoformat(str(last_day)) if last_day is not None else first
     lo, hi = _day_start_micros(first), _day_start_micros(last + dt.timedelta(days=1))
     landed = raw.where(
         (F.col("created_at") >= F.timestamp_micros(F.lit(lo))) & (F.col("created_at") < F.timestamp_micros(F.lit(hi)))
     )
-    landed = landed.where(utc_day("created_at").between(F.lit(first.isoformat()).cast("date"), F.lit(last.isoformat()).cast("date")))
+    return landed.where(
+        utc_day("created_at").between(F.lit(first.isoformat()).cast("date"), F.lit(last.isoformat()).cast("date"))
+    )
+
+
+def load_landing_days(raw: DataFrame, table: str, first_day, last_day=None) -> int:
+    """Merge the rows landed on ``first_day`` .. ``last_day`` (UTC days of ``created_at``) into ``table``.
+
+    Returns the number of merged keys written.
+    """
+    spark = raw.sparkSession
+    checkpoint_root(spark)
+    landed = landed_rows(raw, first_day, last_day)
     # The merged landing rows are checkpointed once: both the list of touched
     # trading days and the merge read them without rescanning the raw bars.
     fresh = _latest(landing_bars(landed)).checkpoint()
