@@ -48,10 +48,12 @@ DEFAULT_AS_OF = "2025-01-01"
 
 
 def sector_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """Member rows of the classification: one per cleaned symbol and sector it belongs to."""
     return U.sector_universe(Tables(spark, folder).sector_map)
 
 
 def dim_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector dimension with one sector per cleaned symbol, for left joins from bars."""
     return U.dim_sectors(Tables(spark, folder).sector_map)
 
 
@@ -59,23 +61,28 @@ def dim_sectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_raw_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw bar typed: parsed day, decimal(10,2) prices, volume and landing time."""
     return B.cast_raw_prices(Tables(spark, folder).stock_prices)
 
 
 def stg_stock_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging view of raw bars: positive close and volume from 2020 on, then typed; no deduplication."""
     return B.stg_stock_prices(Tables(spark, folder).stock_prices)
 
 
 def multi_source_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One bar per symbol and day from both vendor feeds, primary feed and latest revision first."""
     return B.multi_source_merge(Tables(spark, folder).stock_prices)
 
 
 def price_history_scan(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Raw bars of universe symbols for the analysis year, as stored, with the day parsed."""
     t = Tables(spark, folder)
     return B.price_history_scan(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
 
 
 def feed_disagreement(spark: SparkSession, folder: str, threshold: float = 0.001) -> DataFrame:
+    """Symbol-days whose two feed closes differ by more than ``threshold`` (relative)."""
     return B.feed_disagreement(Tables(spark, folder).stock_prices, threshold)
 
 
@@ -83,6 +90,7 @@ def feed_disagreement(spark: SparkSession, folder: str, threshold: float = 0.001
 
 
 def symbol_features(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per-symbol daily return, compounded cumulative return, 30-row volatility and 20/50-row averages."""
     t = Tables(spark, folder)
     return FT.symbol_features(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
 
@@ -111,6 +119,7 @@ def _series(t: Tables, as_of: str) -> DataFrame:
 
 
 def sector_daily_series(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Equal-weight daily sector return with its compounded cumulative return and 30-row volatility."""
     return _series(Tables(spark, folder), as_of)
 
 
@@ -120,12 +129,14 @@ def sector_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 
 
 def sector_return_panel(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Dates x sectors panel of daily sector returns, the input shape for correlations."""
     return S.sector_return_panel(_daily_saved(Tables(spark, folder), as_of))
 
 
 def member_return_panel(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, sector: str | None = None
 ) -> DataFrame:
+    """Per sector and date, each member's return in its own column (one sector only with ``sector``)."""
     t = Tables(spark, folder)
     feats = FT.symbol_features(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
     return S.member_return_panel(feats, U.sector_universe(t.sector_map), sector)
@@ -139,41 +150,50 @@ def _orders(daily: DataFrame) -> DataFrame:
 
 
 def sector_correlations(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Pearson correlation of daily sector returns for every ordered pair, on shared days."""
     return C.sector_correlations(_daily_saved(Tables(spark, folder), as_of))
 
 
 def correlation_matrix(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The pairwise correlations as a square matrix in declaration order."""
     daily = _daily_saved(Tables(spark, folder), as_of)
     names = S.sector_list(daily)
     return C.correlation_matrix(C.sector_correlations(daily, names), names)
 
 
 def sector_ranking(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sectors ordered by one-year total return, highest first."""
     return FD.sector_ranking(sector_metrics(spark, folder, as_of))
 
 
 def top_performer(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The sector with the highest one-year total return."""
     return FD.top_performer(sector_metrics(spark, folder, as_of))
 
 
 def worst_performer(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The sector with the lowest one-year total return."""
     return FD.worst_performer(sector_metrics(spark, folder, as_of))
 
 
 def least_volatile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The sector with the lowest one-year volatility."""
     return FD.least_volatile(sector_metrics(spark, folder, as_of))
 
 
 def best_sharpe(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The sector with the highest Sharpe ratio (a missing ratio ranks as -999)."""
     return FD.best_sharpe(sector_metrics(spark, folder, as_of))
 
 
 def highest_correlation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The most correlated pair of different sectors."""
     daily = _daily_saved(Tables(spark, folder), as_of)
     return FD.highest_correlation(C.sector_correlations(daily), _orders(daily))
 
 
 def lowest_correlation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The pair of different sectors with the lowest signed correlation."""
     daily = _daily_saved(Tables(spark, folder), as_of)
     return FD.lowest_correlation(C.sector_correlations(daily), _orders(daily))
 
@@ -185,10 +205,12 @@ def _findings(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def insights(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The six headline findings in one row."""
     return _findings(_daily_saved(Tables(spark, folder), as_of))[1]
 
 
 def executive_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The findings and one line per sector as report text rows."""
     metrics, found = _findings(_daily_saved(Tables(spark, folder), as_of))
     return FD.executive_summary(metrics, found)
 
@@ -197,14 +219,17 @@ def executive_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
 
 
 def period_returns(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Compounded sector returns year-to-date and over one, three and twelve months before ``as_of``."""
     return P.period_returns(_daily(Tables(spark, folder), as_of), as_of)
 
 
 def weekly_sector_analysis(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Weekly sector return, annualised volatility and day count per Monday-based week."""
     return P.weekly_sector_analysis(_daily(Tables(spark, folder), as_of))
 
 
 def stg_market_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged index levels: positive levels, one per index and day, with the daily index return."""
     return MK.stg_market_indices(Tables(spark, folder).market_indices)
 
 
@@ -215,6 +240,7 @@ def _market(t: Tables, index: str) -> DataFrame:
 def relative_performance(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, index: str = MK.DEFAULT_INDEX
 ) -> DataFrame:
+    """Sector minus market total return on shared days, labelled outperform, underperform or level."""
     t = Tables(spark, folder)
     return MK.relative_performance(_daily(t, as_of), _market(t, index))
 
@@ -222,11 +248,13 @@ def relative_performance(
 def relative_volatility(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, index: str = MK.DEFAULT_INDEX
 ) -> DataFrame:
+    """Sector volatility over market volatility on shared days."""
     t = Tables(spark, folder)
     return MK.relative_volatility(_daily(t, as_of), _market(t, index))
 
 
 def alpha_beta(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, index: str = MK.DEFAULT_INDEX) -> DataFrame:
+    """Least-squares beta and annualised alpha of each sector against the market index."""
     t = Tables(spark, folder)
     return MK.alpha_beta(_daily(t, as_of), _market(t, index))
 
@@ -234,25 +262,30 @@ def alpha_beta(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, ind
 def market_correlation(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, index: str = MK.DEFAULT_INDEX
 ) -> DataFrame:
+    """Correlation of each sector's daily return with the market index return."""
     t = Tables(spark, folder)
     return MK.market_correlation(_daily(t, as_of), _market(t, index))
 
 
 def stg_macro_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged macro readings: latest release per period with the change from the previous period."""
     return MC.stg_macro_indicators(Tables(spark, folder).macro_readings)
 
 
 def macro_asof_join(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each trading day with the latest macro reading already released, per indicator."""
     t = Tables(spark, folder)
     return MC.macro_asof_join(_daily(t, as_of), t.macro_readings, as_of)
 
 
 def macro_correlation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Correlation of monthly sector returns with each indicator's monthly change."""
     t = Tables(spark, folder)
     return MC.macro_correlation(_daily(t, as_of), MC.stg_macro_indicators(t.macro_readings))
 
 
 def macro_factor_exposure(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One-factor slope and R-squared of monthly sector returns on each indicator's change."""
     t = Tables(spark, folder)
     return MC.macro_factor_exposure(_daily(t, as_of), MC.stg_macro_indicators(t.macro_readings))
 
@@ -263,42 +296,52 @@ def macro_factor_exposure(spark: SparkSession, folder: str, as_of: str = DEFAULT
 def value_at_risk(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, confidence: float = 0.95
 ) -> DataFrame:
+    """Historical one-day value at risk of each sector's daily return, loss positive."""
     return R.value_at_risk(_daily(Tables(spark, folder), as_of), confidence)
 
 
 def symbol_value_at_risk_approx(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Approximate one-day 95% value at risk of every symbol from a quantile sketch."""
     return R.symbol_value_at_risk(FT.period_returns_all_symbols(Tables(spark, folder).stock_prices, as_of))
 
 
 def risk_adjusted_returns(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sortino ratio and annualised mean return over maximum drawdown, per sector."""
     return R.risk_adjusted_returns(_daily(Tables(spark, folder), as_of))
 
 
 def volatility_clustering(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Autocorrelation of squared daily sector returns at lags one to five."""
     return R.volatility_clustering(_daily(Tables(spark, folder), as_of))
 
 
 def diversification_weights(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Inverse-variance sector weights, ignoring covariance."""
     return R.diversification_weights(_daily(Tables(spark, folder), as_of))
 
 
 def min_variance_weights(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Long-only minimum-variance sector weights from the full covariance matrix."""
     return R.min_variance_weights(_daily_saved(Tables(spark, folder), as_of))
 
 
 def sector_index(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sector level series with base 100 on the sector's first day."""
     return SG.sector_index(_daily(Tables(spark, folder), as_of))
 
 
 def drawdown(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sector drawdown from its running peak and the worst drawdown so far, per day."""
     return SG.drawdown(_daily(Tables(spark, folder), as_of))
 
 
 def sector_momentum(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """20-day over 50-day mean level minus one, with crossover days marked."""
     return SG.sector_momentum(_daily(Tables(spark, folder), as_of))
 
 
 def sector_rotation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly sector return rank and its change; rising ranks rotate in, falling ones out."""
     return SG.sector_rotation(_daily(Tables(spark, folder), as_of))
 
 
@@ -306,29 +349,35 @@ def sector_rotation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
 
 
 def schema_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw column: missing values and values that fail their staged type."""
     return Q.schema_validation(Tables(spark, folder).stock_prices)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count of each required raw column."""
     return Q.check_not_null(Tables(spark, folder).stock_prices)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw bar keys (symbol, date text, feed) delivered more than once, with counts."""
     return Q.check_unique(Tables(spark, folder).stock_prices)
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Traded symbols without a sector classification."""
     t = Tables(spark, folder)
     return Q.check_relationships(t.stock_prices, t.sector_map)
 
 
 def ingest_status(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each universe symbol as loaded (with its day count), empty or failed."""
     t = Tables(spark, folder)
     universe = U.universe_symbols(t.sector_map)
     return Q.ingest_status(universe, Q.window_usage(t.stock_prices, universe, as_of))
 
 
 def ingestion_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of universe symbols loaded and usable bar rows processed, as one row."""
     t = Tables(spark, folder)
     universe = U.universe_symbols(t.sector_map)
     usage = Q.window_usage(t.stock_prices, universe, as_of)
@@ -336,33 +385,40 @@ def ingestion_metrics(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
 
 
 def missing_data(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of trading days each universe symbol lacks in the analysis year, flagged above 20%."""
     t = Tables(spark, folder)
     return Q.missing_data(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
 
 
 def data_freshness(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Days since each symbol's last clean bar, flagged stale above three days."""
     return Q.data_freshness(Tables(spark, folder).stock_prices, as_of)
 
 
 def anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily returns over three deviations from the mean of the previous 30 returns."""
     return Q.anomaly_detection(Tables(spark, folder).stock_prices)
 
 
 def quality_alerts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One alert row per failed data-quality check."""
     t = Tables(spark, folder)
     counts = Q.check_counts(t.stock_prices, t.sector_map, U.universe_symbols(t.sector_map), as_of)
     return Q.quality_alerts(counts)
 
 
 def run_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job and business day: attempts, outcome, errors, duration and the two-hour target."""
     return RN.run_health(Tables(spark, folder).run_log)
 
 
 def job_success_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job: share of business days ending in success and mean busy time."""
     return RN.job_success_rates(RN.run_health(Tables(spark, folder).run_log))
 
 
 def company_enrichment(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Clean bars of the analysis year with company name, shares outstanding and market cap."""
     t = Tables(spark, folder)
     return CO.company_enrichment(t.stock_prices, t.companies, as_of)
 
@@ -371,6 +427,7 @@ def company_enrichment(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS
 
 
 def quote_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading day, how many real-time snapshots arrived late and how late."""
     return QT.quote_feed_lateness(Tables(spark, folder).quote_updates)
 
 
@@ -391,6 +448,7 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
 def export_enriched_bars(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
+    """Write the analysis year's universe bars with their features as header CSV; return them read back."""
     t = Tables(spark, folder)
     bars = FT.enriched_bars(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
     return EX.export_enriched_bars(bars, _out(spark, out, "enriched_bars"))
@@ -468,12 +526,14 @@ def fact_daily_performance(spark: SparkSession, folder: str, out: str | None = N
 def mart_volatility(
     spark: SparkSession, folder: str, price_column: str = "adjusted_close", n: int = MT.VOLATILITY_ROWS
 ) -> DataFrame:
+    """Partial-window rolling volatility of any staged price column, per symbol and day."""
     return MT.mart_volatility(B.staged_bars(Tables(spark, folder).stock_prices), price_column, n)
 
 
 def mart_risk_metrics(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
+    """Risk mart: volatility, value at risk, maximum drawdown, beta and Sortino ratio per sector."""
     t = Tables(spark, folder)
     daily = _daily_saved(t, as_of)
     mart = MT.mart_risk_metrics(S.sector_metrics(daily), daily, _market(t, MK.DEFAULT_INDEX))
@@ -483,6 +543,7 @@ def mart_risk_metrics(
 def mart_sector_performance(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
+    """Performance mart: metrics, period returns, excess over the market and rank per sector."""
     t = Tables(spark, folder)
     daily = _daily_saved(t, as_of)
     mart = MT.mart_sector_performance(S.sector_metrics(daily), daily, _market(t, MK.DEFAULT_INDEX), as_of)
@@ -492,11 +553,13 @@ def mart_sector_performance(
 def mart_trading_signals(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
+    """Month-end buy, sell or hold signal per sector from momentum and rotation."""
     mart = MT.mart_trading_signals(_daily_saved(Tables(spark, folder), as_of))
     return MT.write_table(mart, _out(spark, out, "mart_trading_signals"))
 
 
 def rolling_sector_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-year sector metrics at every month end of the price history."""
     t = Tables(spark, folder)
     return RL.rolling_sector_metrics(t.stock_prices, U.sector_universe(t.sector_map))
 
