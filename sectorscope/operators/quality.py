@@ -208,9 +208,13 @@ def check_counts(
     anomalies = anomaly_detection(raw).where(
         (F.col("price_date") >= as_date(start)) & (F.col("price_date") < as_date(end))
     )
+    # The NULL counts of the required columns are part of the schema validation's
+    # single pass over the raw table, so both checks share one scan.
+    validation = schema_validation(raw)
+    required_nulls = validation.where((F.col("problem") == "null") & F.col("column_name").isin(REQUIRED_COLUMNS))
     parts = [
-        one(schema_validation(raw).where(F.col("problem") == "cast_failure"), "schema_validation", "ERROR", F.sum("n_rows")),
-        one(check_not_null(raw), "check_not_null", "ERROR", F.sum("n_null")),
+        one(validation.where(F.col("problem") == "cast_failure"), "schema_validation", "ERROR", F.sum("n_rows")),
+        one(required_nulls, "check_not_null", "ERROR", F.sum("n_rows")),
         one(check_unique(raw), "check_unique", "ERROR", F.count(F.lit(1))),
         one(check_relationships(raw, sector_map), "check_relationships", "WARNING", F.count(F.lit(1))),
         one(missing_data(raw, universe, as_of), "missing_data", "WARNING", F.count_if("flagged")),
