@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from sectorscope import jobs
 from sectorscope.operators import correlation as C
 from sectorscope.operators import features as FT
+from sectorscope.operators import periods as P
+from sectorscope.operators import quality as Q
+from sectorscope.operators import quotes as QT
+from sectorscope.operators import runs as RN
 from sectorscope.operators import sectors as S
 from sectorscope.operators.bars import STREAM_STAGED_BARS_SQL
 from sectorscope.operators.quotes import QUOTE_BARS_SQL
@@ -265,3 +269,25 @@ def test_sector_analysis_run_writes_every_output(spark, sf001):
         assert os.path.isdir(os.path.join(out, part)), part
     header = open(glob.glob(os.path.join(out, "sector_raw_data_csv", "*.csv"))[0]).readline().strip().split(",")
     assert header[-1] == "symbol"
+
+
+# ---------------------------------------------------------------- session time zone
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("quote_feed_lateness", QT.QUOTE_FEED_LATENESS_SQL),
+        ("data_freshness", Q.DATA_FRESHNESS_SQL),
+        ("weekly_sector_analysis", P.WEEKLY_SECTOR_ANALYSIS_SQL),
+        ("run_health", RN.RUN_HEALTH_SQL),
+    ],
+    ids=["quote_feed_lateness", "data_freshness", "weekly_sector_analysis", "run_health"],
+)
+def test_results_do_not_depend_on_session_time_zone(spark, odd, name, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(getattr(jobs, name)(spark, odd), odd, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
