@@ -23,8 +23,10 @@ from sectorscope.operators.bars import landing_bars
 from sectorscope.sources.tables import checkpoint_root, read_day_partitions
 
 KEY = ["symbol", "price_date", "source"]
-# Above this many touched trading days the merge reads the table through a semi join instead.
-MAX_PRUNED_DAYS = 5_000
+# Up to about a year of touched trading days, a run reads those day folders by
+# name (one metadata lookup each on the driver); beyond that, listing the whole
+# table in parallel and keeping the touched days through a semi join is cheaper.
+MAX_PRUNED_DAYS = 400
 
 STAGED_TABLE = StructType(
     [

@@ -64,6 +64,20 @@ def test_incremental_load_ignores_order_reruns_and_stops(spark, odd):
     assert glob.glob(os.path.join(shuffled, "price_date=*"))
 
 
+def test_incremental_load_whole_table_path_gives_same_table(spark, odd, monkeypatch):
+    raw = Tables(spark, odd).stock_prices
+    days = [dt.date(2024, 6, 3) + dt.timedelta(days=i) for i in range(4)]
+    by_name = os.path.join(_scratch(), "by_name")
+    for d in days:
+        INC.load_landing_days(raw, by_name, d)
+    # Force the semi-join path that lists the whole table.
+    monkeypatch.setattr(INC, "MAX_PRUNED_DAYS", 0)
+    listed = os.path.join(_scratch(), "listed")
+    for d in days:
+        INC.load_landing_days(raw, listed, d)
+    assert_same_rows(_table_rows(spark, listed), _table_rows(spark, by_name), label="whole-table path")
+
+
 # ---------------------------------------------------------------- streams
 
 
