@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -23,10 +22,6 @@ from sectorscope.operators.bars import landing_bars
 from sectorscope.sources.tables import checkpoint_root, read_day_partitions
 
 KEY = ["symbol", "price_date", "source"]
-# Up to about a year of touched trading days, a run reads those day folders by
-# name (one metadata lookup each on the driver); beyond that, listing the whole
-# table in parallel and keeping the touched days through a semi join is cheaper.
-MAX_PRUNED_DAYS = 400
 
 STAGED_TABLE = StructType(
     [
@@ -56,13 +51,6 @@ def read_staged(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(STAGED_TABLE).parquet(table).select(*COLUMNS)
 
 
-def _existing(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return read_staged(spark, table)
-    except AnalysisException:
-        return None
-
-
 def _day_start_micros(day: dt.date) -> int:
     return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
 
@@ -99,12 +87,9 @@ def load_landing_days(raw: DataFrame, table: str, first_day, last_day=None) -> i
     # the calendar, not by the row count; reading just those day folders keeps a
     # run's cost proportional to what it touches.
     days = [r.price_date for r in fresh.select("price_date").distinct().collect()]
-    if len(days) <= MAX_PRUNED_DAYS:
-        kept = read_day_partitions(spark, table, "price_date", days, STAGED_TABLE)
-        kept = kept.select(*COLUMNS) if kept is not None else None
-    else:
-        existing = _existing(spark, table)
-        kept = None if existing is None else existing.join(fresh.select("price_date").distinct(), "price_date", "left_semi")
+    kept = read_day_partitions(spark, table, "price_date", days, STAGED_TABLE)
+    if kept is not None:
+        kept = kept.select(*COLUMNS)
     if kept is not None:
         # Materialise before writing: the merge reads partitions it is about to replace.
         merged = _latest(kept.unionByName(fresh)).repartition("price_date").checkpoint()

@@ -25,6 +25,7 @@ from sectorscope.operators.bars import STREAM_STAGED_BARS_SQL
 from sectorscope.operators.quotes import QUOTE_BARS_SQL
 from sectorscope.sources import incremental as INC
 from sectorscope.sources import raw_zone as RZ
+from sectorscope.sources import tables
 from sectorscope.sources.tables import Tables
 from sectorscope.streaming import bars as SB
 from sectorscope.streaming import quotes as SQ
@@ -70,8 +71,8 @@ def test_incremental_load_whole_table_path_gives_same_table(spark, odd, monkeypa
     by_name = os.path.join(_scratch(), "by_name")
     for d in days:
         INC.load_landing_days(raw, by_name, d)
-    # Force the semi-join path that lists the whole table.
-    monkeypatch.setattr(INC, "MAX_PRUNED_DAYS", 0)
+    # Force the path that lists the whole table and prunes by day.
+    monkeypatch.setattr(tables, "MAX_DAYS_BY_NAME", 0)
     listed = os.path.join(_scratch(), "listed")
     for d in days:
         INC.load_landing_days(raw, listed, d)
