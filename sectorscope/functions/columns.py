@@ -146,7 +146,8 @@ def pearson(y: Column | str, x: Column | str) -> Column:
     y = F.col(y) if isinstance(y, str) else y
     x = F.col(x) if isinstance(x, str) else x
     raw = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+    # least and greatest skip NULLs, so clamp only a defined correlation.
+    return F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
 
 
 def annualised_vol(r: Column | str) -> Column:
