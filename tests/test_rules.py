@@ -12,10 +12,13 @@ from sectorscope.operators import bars as B
 from sectorscope.operators import correlation as C
 from sectorscope.operators import features as FT
 from sectorscope.operators import findings as FD
+from sectorscope.operators import quotes as QT
+from sectorscope.operators import risk as R
 from sectorscope.operators import sectors as S
+from sectorscope.operators import signals as SG
 from sectorscope.operators import universe as U
 from sectorscope.plans import marts as MT
-from sectorscope.sources.schemas import SECTOR_MAP, STOCK_PRICES
+from sectorscope.sources.schemas import QUOTE_UPDATES, SECTOR_MAP, STOCK_PRICES
 
 AS_OF = "2025-01-01"
 LANDED = dt.datetime(2025, 1, 1, 6, 0, 0)
@@ -222,3 +225,56 @@ def test_unmapped_symbols_keep_facts_and_shared_symbols_count_twice(spark):
     assert set(per_sector) == {"Tech", "Growth"}
     assert per_sector["Tech"].total_return_1y == pytest.approx(0.1)
     assert per_sector["Growth"].total_return_1y == pytest.approx(0.1)
+
+
+def test_mart_return_guards_a_zero_previous_price(spark):
+    # Made-up rows: a positive close with an adjusted close that touches zero.
+    rows = [
+        ("AAA", day(3), 10.0, 10.0, 10.0, 10.0, 1000, 10.0, LANDED, "feed_a"),
+        ("AAA", day(2), 10.0, 10.0, 10.0, 10.0, 1000, 0.0, LANDED, "feed_a"),
+        ("AAA", day(1), 10.0, 10.0, 10.0, 10.0, 1000, 5.0, LANDED, "feed_a"),
+    ]
+    staged = B.staged_bars(spark.createDataFrame(rows, STOCK_PRICES))
+    got = [r[0] for r in by_day(MT.mart_volatility(staged, "adjusted_close"), "ret")]
+    approx(got, [None, -1.0, None])
+
+
+def test_drawdown_from_running_peak(spark):
+    daily = spark.createDataFrame(
+        [("Tech", 0, dt.date(2024, 6, 3 + i), r) for i, r in enumerate([None, 0.1, -0.1, 0.05])],
+        "sector_name string, sector_order int, price_date date, sector_return double",
+    )
+    rows = by_day(SG.drawdown(daily), "level", "drawdown", "max_drawdown")
+    approx([r[0] for r in rows], [100.0, 110.0, 99.0, 103.95])
+    approx([r[1] for r in rows], [0.0, 0.0, -0.1, 103.95 / 110.0 - 1])
+    approx([r[2] for r in rows], [0.0, 0.0, -0.1, -0.1])
+
+
+def test_quote_bar_takes_latest_event_then_highest_id(spark):
+    t = dt.datetime(2024, 6, 3, 15, 0, 0)
+    d = dt.date(2024, 6, 3)
+    # Made-up snapshots: two at the same latest event time, one redelivered, one earlier.
+    rows = [
+        (1, "AAA", d, t - dt.timedelta(minutes=5), t, 10.0, 11.0, 9.0, 10.5, 100),
+        (3, "AAA", d, t, t, 10.0, 12.0, 9.0, 11.5, None),
+        (2, "AAA", d, t, t, 10.0, 12.0, 9.0, 11.0, 200),
+        (2, "AAA", d, t, t, 10.0, 12.0, 9.0, 11.0, 200),
+    ]
+    quotes = spark.createDataFrame(rows, QUOTE_UPDATES)
+    bar = QT.quote_bars(QT.distinct_messages(quotes)).first()
+    assert bar.close_price == 11.5
+    assert bar.volume is None
+    assert bar.n_updates == 3
+    assert bar.last_event_time == t
+
+
+def test_inverse_variance_weights_sum_to_one(spark):
+    rows = []
+    for i, (a, b) in enumerate([(0.01, 0.02), (-0.01, -0.02), (0.01, 0.02), (-0.01, -0.02)]):
+        d = dt.date(2024, 6, 3 + i)
+        rows += [("Tech", 0, d, a), ("Energy", 1, d, b), ("Flat", 2, d, 0.0)]
+    daily = spark.createDataFrame(rows, "sector_name string, sector_order int, price_date date, sector_return double")
+    got = {r.sector_name: r.weight for r in R.diversification_weights(daily).collect()}
+    assert set(got) == {"Tech", "Energy"}
+    assert got["Tech"] == pytest.approx(0.8)
+    assert got["Energy"] == pytest.approx(0.2)
