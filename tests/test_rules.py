@@ -12,13 +12,15 @@ from sectorscope.operators import bars as B
 from sectorscope.operators import correlation as C
 from sectorscope.operators import features as FT
 from sectorscope.operators import findings as FD
+from sectorscope.operators import macro as MC
+from sectorscope.operators import market as MK
 from sectorscope.operators import quotes as QT
 from sectorscope.operators import risk as R
 from sectorscope.operators import sectors as S
 from sectorscope.operators import signals as SG
 from sectorscope.operators import universe as U
 from sectorscope.plans import marts as MT
-from sectorscope.sources.schemas import QUOTE_UPDATES, SECTOR_MAP, STOCK_PRICES
+from sectorscope.sources.schemas import MACRO_READINGS, QUOTE_UPDATES, SECTOR_MAP, STOCK_PRICES
 
 AS_OF = "2025-01-01"
 LANDED = dt.datetime(2025, 1, 1, 6, 0, 0)
@@ -278,3 +280,30 @@ def test_inverse_variance_weights_sum_to_one(spark):
     assert set(got) == {"Tech", "Energy"}
     assert got["Tech"] == pytest.approx(0.8)
     assert got["Energy"] == pytest.approx(0.2)
+
+
+def test_macro_reading_is_visible_from_its_release_day(spark):
+    # Made-up readings: May's value released on June 5, then revised on June 7.
+    readings = spark.createDataFrame(
+        [
+            ("RATE", dt.date(2024, 4, 1), dt.date(2024, 5, 3), 5.0),
+            ("RATE", dt.date(2024, 5, 1), dt.date(2024, 6, 5), 5.25),
+            ("RATE", dt.date(2024, 5, 1), dt.date(2024, 6, 7), 5.5),
+        ],
+        MACRO_READINGS,
+    )
+    days = spark.createDataFrame([(dt.date(2024, 6, d),) for d in (4, 5, 6, 7)], "price_date date")
+    got = {r.price_date.day: (r.obs_date.month, r.value) for r in MC.macro_asof_join(days, readings, AS_OF).collect()}
+    assert got == {4: (4, 5.0), 5: (5, 5.25), 6: (5, 5.25), 7: (5, 5.5)}
+
+
+def test_beta_is_null_against_a_flat_market(spark):
+    days = [dt.date(2024, 6, 3 + i) for i in range(4)]
+    daily = spark.createDataFrame(
+        [("Tech", 0, d, r) for d, r in zip(days, [0.01, -0.02, 0.03, 0.0])],
+        "sector_name string, sector_order int, price_date date, sector_return double",
+    )
+    flat = spark.createDataFrame([(d, 0.0) for d in days], "price_date date, m double")
+    row = MK.alpha_beta(daily, flat).first()
+    assert row.beta is None and row.alpha is None
+    assert MK.market_correlation(daily, flat).first().correlation is None
