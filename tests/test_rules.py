@@ -6,6 +6,7 @@ import math
 
 import pytest
 from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from sectorscope.functions.columns import masked_running_compound
 from sectorscope.operators import bars as B
@@ -14,6 +15,7 @@ from sectorscope.operators import features as FT
 from sectorscope.operators import findings as FD
 from sectorscope.operators import macro as MC
 from sectorscope.operators import market as MK
+from sectorscope.operators import quality as Q
 from sectorscope.operators import quotes as QT
 from sectorscope.operators import risk as R
 from sectorscope.operators import sectors as S
@@ -307,3 +309,40 @@ def test_beta_is_null_against_a_flat_market(spark):
     row = MK.alpha_beta(daily, flat).first()
     assert row.beta is None and row.alpha is None
     assert MK.market_correlation(daily, flat).first().correlation is None
+
+
+def test_quality_checks_on_small_rows(spark):
+    # Made-up rows: a repeated key (one exact copy, one revision), a symbol whose
+    # only row is unusable, and a fresh and a stale symbol.
+    bars = [
+        ("AAA", day(1), 10.0),
+        ("AAA", day(1), 10.0),
+        ("BBB", day(2), 20.0),
+        ("CCC", day(1), 0.0),
+        ("DDD", day(4), 30.0),
+    ]
+    raw = raw_rows(spark, bars).unionByName(
+        raw_rows(spark, [("BBB", day(2), 21.0)]).withColumn("created_at", F.lit(LANDED) + F.expr("INTERVAL 1 HOUR"))
+    )
+    unique = {r.symbol: (r.n_rows, r.n_distinct) for r in Q.check_unique(raw).collect()}
+    assert unique == {"AAA": (2, 1), "BBB": (2, 2)}
+
+    fresh = {r.symbol: (r.age_days, r.stale) for r in Q.data_freshness(raw, AS_OF).collect()}
+    assert fresh == {"AAA": (1, False), "BBB": (2, False), "CCC": (None, True), "DDD": (4, True)}
+
+    universe = spark.createDataFrame([("AAA",), ("CCC",), ("EEE",)], "symbol string")
+    status = {r.symbol: (r.status, r.n_days) for r in Q.ingest_status(universe, Q.window_usage(raw, universe, AS_OF)).collect()}
+    assert status == {"AAA": ("loaded", 1), "CCC": ("failed", 0), "EEE": ("empty", 0)}
+
+
+def test_anomaly_needs_thirty_previous_returns_and_spread(spark):
+    closes = [100.0]
+    for i in range(31):
+        closes.append(closes[-1] * (1.01 if i % 2 == 0 else 0.99))
+    closes.append(closes[-1] * 1.5)
+    bars = [("AAA", day(200 - i), c) for i, c in enumerate(closes)]
+    flagged = Q.anomaly_detection(raw_rows(spark, bars)).collect()
+    assert [r.price_date.isoformat() for r in flagged] == [day(200 - len(closes) + 1)]
+
+    flat = [("BBB", day(200 - i), 50.0) for i in range(40)] + [("BBB", day(160), 80.0)]
+    assert Q.anomaly_detection(raw_rows(spark, flat)).count() == 0
