@@ -15,6 +15,7 @@ from sectorscope.operators import features as FT
 from sectorscope.operators import findings as FD
 from sectorscope.operators import macro as MC
 from sectorscope.operators import market as MK
+from sectorscope.operators import periods as P
 from sectorscope.operators import quality as Q
 from sectorscope.operators import quotes as QT
 from sectorscope.operators import risk as R
@@ -346,3 +347,35 @@ def test_anomaly_needs_thirty_previous_returns_and_spread(spark):
 
     flat = [("BBB", day(200 - i), 50.0) for i in range(40)] + [("BBB", day(160), 80.0)]
     assert Q.anomaly_detection(raw_rows(spark, flat)).count() == 0
+
+
+def test_period_returns_use_calendar_starts(spark):
+    returns = {
+        dt.date(2023, 6, 14): 0.5,
+        dt.date(2023, 6, 15): 0.01,
+        dt.date(2023, 12, 29): 0.02,
+        dt.date(2024, 1, 2): 0.03,
+        dt.date(2024, 3, 15): 0.04,
+        dt.date(2024, 5, 15): 0.05,
+        dt.date(2024, 6, 14): 0.06,
+        dt.date(2024, 6, 15): 0.7,
+    }
+    daily = spark.createDataFrame(
+        [("Tech", 0, d, r) for d, r in returns.items()] + [("Empty", 1, dt.date(2024, 6, 3), None)],
+        "sector_name string, sector_order int, price_date date, sector_return double",
+    )
+    got = {r.sector_name: r for r in P.period_returns(daily, "2024-06-15").collect()}
+
+    def comp(*rs):
+        out = 1.0
+        for x in rs:
+            out *= 1 + x
+        return out - 1
+
+    tech = got["Tech"]
+    assert tech.ret_1m == pytest.approx(comp(0.05, 0.06))
+    assert tech.ret_3m == pytest.approx(comp(0.04, 0.05, 0.06))
+    assert tech.ret_ytd == pytest.approx(comp(0.03, 0.04, 0.05, 0.06))
+    assert tech.ret_1y == pytest.approx(comp(0.01, 0.02, 0.03, 0.04, 0.05, 0.06))
+    empty = got["Empty"]
+    assert empty.ret_1m is None and empty.ret_ytd is None
