@@ -379,3 +379,27 @@ def test_period_returns_use_calendar_starts(spark):
     assert tech.ret_1y == pytest.approx(comp(0.01, 0.02, 0.03, 0.04, 0.05, 0.06))
     empty = got["Empty"]
     assert empty.ret_1m is None and empty.ret_ytd is None
+
+
+def test_rotation_compares_with_the_immediately_preceding_month(spark):
+    rows = [
+        ("Tech", 0, dt.date(2024, 1, 10), 0.05),
+        ("Energy", 1, dt.date(2024, 1, 10), 0.01),
+        ("Tech", 0, dt.date(2024, 2, 10), 0.01),
+        ("Energy", 1, dt.date(2024, 2, 10), 0.01),
+        # Energy has no return in March; Tech has one, and both return in April.
+        ("Tech", 0, dt.date(2024, 3, 10), 0.02),
+        ("Energy", 1, dt.date(2024, 3, 10), None),
+        ("Tech", 0, dt.date(2024, 4, 10), 0.01),
+        ("Energy", 1, dt.date(2024, 4, 10), 0.03),
+    ]
+    daily = spark.createDataFrame(rows, "sector_name string, sector_order int, price_date date, sector_return double")
+    got = {(r.sector_name, r.month_start.month): (r.rank_no, r.rank_change, r.signal) for r in SG.sector_rotation(daily).collect()}
+    assert got[("Tech", 1)] == (1, None, "hold")
+    assert got[("Energy", 1)] == (2, None, "hold")
+    # A tie in February goes to the first declared sector.
+    assert got[("Tech", 2)] == (1, 0, "hold")
+    assert got[("Energy", 2)] == (2, 0, "hold")
+    assert ("Energy", 3) not in got
+    assert got[("Energy", 4)] == (1, None, "hold")
+    assert got[("Tech", 4)] == (2, -1, "out")
