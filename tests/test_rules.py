@@ -403,3 +403,33 @@ def test_rotation_compares_with_the_immediately_preceding_month(spark):
     assert ("Energy", 3) not in got
     assert got[("Energy", 4)] == (1, None, "hold")
     assert got[("Tech", 4)] == (2, -1, "out")
+
+
+def test_momentum_crossovers_match_a_direct_computation(spark):
+    rets = [None] + [0.01] * 54 + [-0.05] * 15 + [0.08] * 25
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(len(rets))]
+    daily = spark.createDataFrame(
+        [("Tech", 0, d, r) for d, r in zip(days, rets)],
+        "sector_name string, sector_order int, price_date date, sector_return double",
+    )
+    levels, level = [], 100.0
+    for r in rets:
+        level *= 1 + (r or 0.0)
+        levels.append(level)
+
+    def mean_of(i, n):
+        return sum(levels[i - n + 1 : i + 1]) / n if i + 1 >= n else None
+
+    momentum = [
+        (mean_of(i, 20) / mean_of(i, 50) - 1) if mean_of(i, 50) is not None else None for i in range(len(levels))
+    ]
+    want = []
+    for i, now in enumerate(momentum):
+        prev = momentum[i - 1] if i else None
+        if prev is not None and now is not None and prev <= 0 < now:
+            want.append((days[i], "up"))
+        elif prev is not None and now is not None and prev >= 0 > now:
+            want.append((days[i], "down"))
+    got = [(r.price_date, r.crossover) for r in SG.sector_momentum(daily).where("crossover IS NOT NULL").orderBy("price_date").collect()]
+    assert got == want
+    assert [c for _, c in got] == ["down", "up"]
