@@ -7,11 +7,12 @@ and returns one row per result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.llm import decontaminate, packing, quality, secret_scan, sharding, simhash
+from sectorscope.llm import decontaminate, language, packing, quality, secret_scan, sharding, simhash, token_counts, warc
 from sectorscope.llm.tables import read_corpus, stored
+from sectorscope.sources.tables import work_dir
 
 SHARDS = 24
 
@@ -55,3 +56,27 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "size", F.crc32(F.coalesce("row.text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot", "grown_shard",
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from freshly written WARC archives."""
+    archives = work_dir(spark, "archives")
+    index = warc.write_archives(read_corpus(spark, folder, "pages"), archives)
+    return warc.read_records(index, archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def remainder_of_id(parts: int) -> Column:
+    """A fixed split of documents: the CRC-32 of the id's text, modulo ``parts``; null ids count as empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    return language.identify_languages(read_corpus(spark, folder, "documents"), remainder_of_id(4) == 2)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and whether they exceed 1024."""
+    return token_counts.count_tokens(read_corpus(spark, folder, "documents"))
