@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.llm import decontaminate, language, packing, quality, secret_scan, sharding, simhash, token_counts, warc
+from sectorscope.llm import decontaminate, kneser_ney, language, packing, quality, secret_scan, sharding, simhash, token_counts, warc
 from sectorscope.llm.tables import read_corpus, stored
 from sectorscope.sources.tables import work_dir
 
@@ -80,3 +80,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document and whether they exceed 1024."""
     return token_counts.count_tokens(read_corpus(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from six sevenths of them."""
+    return kneser_ney.score_texts(read_corpus(spark, folder, "documents"), remainder_of_id(7) == 2)
