@@ -484,16 +484,13 @@ def raw_zone_parquet(spark: SparkSession, folder: str, month: str = "2024-06", o
 
 
 def bars_incremental_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load every landing day of the raw bars into the staged table, one run per landing year."""
+    """Load all landing days of the raw bars into the staged table in one merge."""
     table = _out(spark, out, "staged_bars")
     raw = Tables(spark, folder).stock_prices
     span = INC.landing_day_range(raw)
-    if span is not None:
-        first, last = span
-        for year in range(first.year, last.year + 1):
-            start = max(first, dt.date(year, 1, 1))
-            end = min(last, dt.date(year, 12, 31))
-            INC.load_landing_days(raw, table, start, end)
+    if span is None:
+        return spark.createDataFrame([], INC.STAGED_TABLE).select(*INC.COLUMNS)
+    INC.load_landing_days(raw, table, *span)
     return INC.read_staged(spark, table)
 
 
@@ -501,7 +498,7 @@ def stream_ingest_bars(spark: SparkSession, folder: str, out: str | None = None)
     """Stage the raw bar files as a stream into a checkpointed Parquet table; return the table."""
     base = _out(spark, out, "stream_ingest_bars")
     table = os.path.join(base, "table")
-    stream = SB.staged_bar_stream(spark, Tables(spark, folder).path("stock_prices") + "*")
+    stream = SB.staged_bar_stream(spark, Tables(spark, folder).stream_path("stock_prices"))
     SB.start_bar_ingest(stream, table, os.path.join(base, "checkpoint")).awaitTermination()
     return spark.read.schema(stream.schema).parquet(table)
 
@@ -510,7 +507,7 @@ def quote_bar_stream(spark: SparkSession, folder: str, out: str | None = None) -
     """Stream the quote snapshots into the upserted daily-bar table; return the table."""
     base = _out(spark, out, "quote_bar_stream")
     table = os.path.join(base, "table")
-    stream = SQ.quote_bar_stream(spark, Tables(spark, folder).path("quote_updates") + "*")
+    stream = SQ.quote_bar_stream(spark, Tables(spark, folder).stream_path("quote_updates"))
     SQ.start_quote_upsert(stream, table, os.path.join(base, "checkpoint")).awaitTermination()
     return SQ.read_bars(spark, table)
 

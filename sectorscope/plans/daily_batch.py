@@ -7,6 +7,9 @@ run the quality tests, compute the ingestion metrics and raise alerts.
 Every output is a table replaced in place, so a rerun of the same run date
 leaves the same state.  The result is a report: one row per output with the
 number of rows it holds, read from the written tables.
+
+Every step sees only what had landed by the end of the run date, so a batch for
+an earlier date gives the same result whenever it runs.
 """
 
 from __future__ import annotations
@@ -27,7 +30,9 @@ def run_daily_batch(spark: SparkSession, tables: Tables, run_date, out: str) ->
     checkpoint_root(spark)
     run_day = dt.date.fromisoformat(str(run_date))
     as_of = run_day.isoformat()
-    raw, sector_map = tables.stock_prices, tables.sector_map
+    day_after = F.timestamp_micros(F.lit(incremental.day_start_micros(run_day + dt.timedelta(days=1))))
+    landed_by_then = F.col("created_at") < day_after
+    raw, sector_map = tables.stock_prices.where(landed_by_then), tables.sector_map
     outputs: dict[str, str] = {}
 
     # 1. ingest: merge the day's landings into the staged table.
@@ -56,7 +61,7 @@ def run_daily_batch(spark: SparkSession, tables: Tables, run_date, out: str) ->
     symbols = universe.universe_symbols(sector_map)
     daily = sectors.sector_daily_returns(features.symbol_features(raw, symbols, as_of), members).checkpoint()
     metrics = sectors.sector_metrics(daily)
-    mkt = market.market_returns(market.stg_market_indices(tables.market_indices))
+    mkt = market.market_returns(market.stg_market_indices(tables.market_indices.where(landed_by_then)))
     for name, df in (
         ("mart_sector_performance", marts.mart_sector_performance(metrics, daily, mkt, as_of)),
         ("mart_risk_metrics", marts.mart_risk_metrics(metrics, daily, mkt)),
@@ -78,7 +83,8 @@ def run_daily_batch(spark: SparkSession, tables: Tables, run_date, out: str) ->
 
     report = None
     for name, path in outputs.items():
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        rows = incremental.read_staged(spark, path) if path == staged_table else spark.read.parquet(path)
+        part = rows.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(as_of).cast("date").alias("run_date"), F.lit(name).alias("output"), F.lit(path).alias("path"), "n_rows"
         )
         report = part if report is None else report.unionByName(part)

@@ -1,9 +1,8 @@
 """Incremental load of landed bars into a staged table partitioned by trading day.
 
 A run merges the rows that landed on a range of landing days into the table.
-Only the trading-day partitions those rows touch are rewritten (dynamic
-partition overwrite); every other partition is left as it is.  The merge
-keeps, per (symbol, price_date, source), the row with the latest landing and
+Only the trading days those rows touch are written anew, beside their previous
+content, and count from the moment the run is complete.  The merge keeps, per (symbol, price_date, source), the row with the latest landing and
 then the highest close — an associative and commutative choice, so runs may
 come in any order, repeat, or stop midway and be rerun: the table ends the
 same.
@@ -19,7 +18,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from sectorscope.functions.columns import utc_day
 from sectorscope.operators.bars import landing_bars
-from sectorscope.sources.tables import checkpoint_root, read_day_partitions
+from sectorscope.sources.day_runs import complete_days, create_table, read_days, write_days
+from sectorscope.sources.tables import checkpoint_root
 
 KEY = ["symbol", "price_date", "source"]
 
@@ -48,10 +48,10 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(STAGED_TABLE).parquet(table).select(*COLUMNS)
+    return read_days(spark, table, STAGED_TABLE, "price_date").select(*COLUMNS)
 
 
-def _day_start_micros(day: dt.date) -> int:
+def day_start_micros(day: dt.date) -> int:
     return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
 
 
@@ -63,7 +63,7 @@ def landed_rows(raw: DataFrame, first_day, last_day=None) -> DataFrame:
     """
     first = dt.date.fromisoformat(str(first_day))
     last = dt.date.fromisoformat(str(last_day)) if last_day is not None else first
-    lo, hi = _day_start_micros(first), _day_start_micros(last + dt.timedelta(days=1))
+    lo, hi = day_start_micros(first), day_start_micros(last + dt.timedelta(days=1))
     landed = raw.where(
         (F.col("created_at") >= F.timestamp_micros(F.lit(lo))) & (F.col("created_at") < F.timestamp_micros(F.lit(hi)))
     )
@@ -72,38 +72,16 @@ def landed_rows(raw: DataFrame, first_day, last_day=None) -> DataFrame:
     )
 
 
-def load_landing_days(raw: DataFrame, table: str, first_day, last_day=None) -> int:
-    """Merge the rows landed on ``first_day`` .. ``last_day`` (UTC days of ``created_at``) into ``table``.
-
-    Returns the number of merged keys written.
-    """
+def load_landing_days(raw: DataFrame, table: str, first_day, last_day=None) -> None:
+    """Merge the rows landed on ``first_day`` .. ``last_day`` (UTC days of ``created_at``) into ``table``."""
     spark = raw.sparkSession
     checkpoint_root(spark)
-    landed = landed_rows(raw, first_day, last_day)
-    # The merged landing rows are checkpointed once: both the list of touched
-    # trading days and the merge read them without rescanning the raw bars.
-    fresh = _latest(landing_bars(landed)).checkpoint()
-    # Touched trading days are distinct calendar dates, so the list is bounded by
-    # the calendar, not by the row count; reading just those day folders keeps a
-    # run's cost proportional to what it touches.
-    days = [r.price_date for r in fresh.select("price_date").distinct().collect()]
-    kept = read_day_partitions(spark, table, "price_date", days, STAGED_TABLE)
-    if kept is not None:
-        kept = kept.select(*COLUMNS)
-    if kept is not None:
-        # Materialise before writing: the merge reads partitions it is about to replace.
-        merged = _latest(kept.unionByName(fresh)).repartition("price_date").checkpoint()
-    else:
-        merged = fresh.repartition("price_date")
-    n = merged.count()
-    if n:
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("price_date")
-            .parquet(table)
-        )
-    return n
+    create_table(spark, table, "price_date")
+    # Checkpointed once: the touched days and the merge read it without rescanning the raw bars.
+    fresh = _latest(landing_bars(landed_rows(raw, first_day, last_day))).checkpoint()
+    kept = read_days(spark, table, STAGED_TABLE, "price_date", touched=fresh).select(*COLUMNS)
+    run = write_days(_latest(kept.unionByName(fresh)), table, "price_date")
+    complete_days(fresh, table, "price_date", run)
 
 
 def landing_day_range(raw: DataFrame) -> tuple[dt.date, dt.date] | None:

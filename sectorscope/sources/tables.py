@@ -6,10 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sectorscope.sources.schemas import TABLES
 
@@ -35,36 +32,9 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
 
-    def path(self, name: str) -> str:
-        return table_path(self.folder, name)
-
-
-# Up to about a year of days, the day folders are read by name (one metadata
-# lookup each on the driver); beyond that the table is listed in parallel and
-# the days are kept by partition pruning.
-MAX_DAYS_BY_NAME = 400
-
-
-def read_day_partitions(
-    spark: SparkSession, table: str, column: str, days: list, schema: StructType
-) -> DataFrame | None:
-    """Rows of a day-partitioned Parquet table on ``days`` only; None when the table has none of them yet.
-
-    For a few days a glob over the ``column=day`` folders lists just those
-    partitions instead of discovering every partition of the table, so a merge
-    that touches a few days costs the same however long the table's history
-    is.  For many days the whole table is listed and the day filter prunes the
-    partitions read.
-    """
-    if not days:
-        return None
-    try:
-        if len(days) <= MAX_DAYS_BY_NAME:
-            pattern = f"{table.rstrip('/')}/{column}={{{','.join(sorted(d.isoformat() for d in days))}}}"
-            return spark.read.schema(schema).option("basePath", table).parquet(pattern)
-        return spark.read.schema(schema).parquet(table).where(F.col(column).isin(days))
-    except AnalysisException:
-        return None
+    def stream_path(self, name: str) -> str:
+        """A pattern that matches exactly the named table, since a stream reads patterns or folders but not one file."""
+        return f"{self.folder.rstrip('/')}/{{{name}.parquet}}"
 
 
 _LOCAL_ROOTS: dict[str, str] = {}

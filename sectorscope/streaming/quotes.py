@@ -3,8 +3,8 @@
 Messages are deduplicated on ``update_id`` and aggregated per (symbol,
 trading day) by the same ``quote_bars`` function the batch jobs use.  The
 aggregation runs in update mode, so each micro-batch emits the *current*
-absolute bar of every key it touched; the sink rewrites those keys' trading-day
-partitions.  Because the emitted values are absolute, replaying a micro-batch
+absolute bar of every key it touched; the sink writes those keys' trading days
+anew and then names them complete.  Because the emitted values are absolute, replaying a micro-batch
 after a failure writes the same rows again — the upsert is idempotent, and
 the aggregation state itself is restored from the checkpoint.  Late
 messages, however late, simply update their key.
@@ -22,8 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from sectorscope.operators.quotes import quote_bars
+from sectorscope.sources.day_runs import complete_days, create_table, read_days, write_days
 from sectorscope.sources.schemas import QUOTE_UPDATES
-from sectorscope.sources.tables import checkpoint_root, read_day_partitions
+from sectorscope.sources.tables import checkpoint_root
 
 BAR_TABLE = StructType(
     [
@@ -56,33 +57,19 @@ def quote_bar_stream(
 
 
 def read_bars(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(BAR_TABLE).parquet(table).select(*COLUMNS)
+    return read_days(spark, table, BAR_TABLE, "trade_date").select(*COLUMNS)
 
 
 def upsert_bars(changed: DataFrame, table: str) -> None:
-    """Replace the rows of ``changed``'s keys in ``table``, rewriting only the trading days they touch.
-
-    A micro-batch touches few trading days (the touched dates are bounded by the
-    calendar), so only those day folders are read and rewritten.
-    """
+    """Replace the rows of ``changed``'s keys in ``table``, writing only the trading days they touch."""
     spark = changed.sparkSession
     checkpoint_root(spark)
+    create_table(spark, table, "trade_date")
     changed = changed.select(*COLUMNS).checkpoint()
-    days = [r.trade_date for r in changed.select("trade_date").distinct().collect()]
-    existing = read_day_partitions(spark, table, "trade_date", days, BAR_TABLE)
-    if existing is not None:
-        existing = existing.select(*COLUMNS)
-        kept = existing.join(changed.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
-        # Materialise before writing: the merge reads partitions it is about to replace.
-        merged = kept.unionByName(changed).repartition("trade_date").checkpoint()
-    else:
-        merged = changed.repartition("trade_date")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_date")
-        .parquet(table)
-    )
+    existing = read_days(spark, table, BAR_TABLE, "trade_date", touched=changed).select(*COLUMNS)
+    kept = existing.join(changed.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
+    run = write_days(kept.unionByName(changed), table, "trade_date")
+    complete_days(changed, table, "trade_date", run)
 
 
 def start_quote_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -7,6 +7,7 @@ import glob
 import itertools
 import os
 import random
+import re
 import tempfile
 
 import numpy as np
@@ -25,7 +26,6 @@ from sectorscope.operators.bars import STREAM_STAGED_BARS_SQL
 from sectorscope.operators.quotes import QUOTE_BARS_SQL
 from sectorscope.sources import incremental as INC
 from sectorscope.sources import raw_zone as RZ
-from sectorscope.sources import tables
 from sectorscope.sources.tables import Tables
 from sectorscope.streaming import bars as SB
 from sectorscope.streaming import quotes as SQ
@@ -62,21 +62,55 @@ def test_incremental_load_ignores_order_reruns_and_stops(spark, odd):
 
     assert_same_rows(_table_rows(spark, shuffled), _table_rows(spark, one_shot), label="incremental")
     # Partitioned by trading day.
-    assert glob.glob(os.path.join(shuffled, "price_date=*"))
+    assert glob.glob(os.path.join(shuffled, "runs", "*", "price_date=*"))
 
 
-def test_incremental_load_whole_table_path_gives_same_table(spark, odd, monkeypatch):
+def _stop_before_completion(monkeypatch, module):
+    """Make the next merges of ``module`` stop after their data is written."""
+    def stop(*_):
+        raise InterruptedError("stopped")
+
+    monkeypatch.setattr(module, "complete_days", stop)
+
+
+def test_incremental_load_stopped_during_the_write_loses_nothing(spark, odd, monkeypatch):
     raw = Tables(spark, odd).stock_prices
-    days = [dt.date(2024, 6, 3) + dt.timedelta(days=i) for i in range(4)]
-    by_name = os.path.join(_scratch(), "by_name")
-    for d in days:
-        INC.load_landing_days(raw, by_name, d)
-    # Force the path that lists the whole table and prunes by day.
-    monkeypatch.setattr(tables, "MAX_DAYS_BY_NAME", 0)
-    listed = os.path.join(_scratch(), "listed")
-    for d in days:
-        INC.load_landing_days(raw, listed, d)
-    assert_same_rows(_table_rows(spark, listed), _table_rows(spark, by_name), label="whole-table path")
+    table, whole = os.path.join(_scratch(), "stopped"), os.path.join(_scratch(), "whole")
+    INC.load_landing_days(raw, table, "2024-06-03", "2024-06-07")
+    before = _table_rows(spark, table)
+    with monkeypatch.context() as stopping:
+        _stop_before_completion(stopping, INC)
+        with pytest.raises(InterruptedError):
+            INC.load_landing_days(raw, table, "2024-06-06", "2024-06-12")
+    assert_same_rows(_table_rows(spark, table), before, label="after the stop")
+    INC.load_landing_days(raw, table, "2024-06-06", "2024-06-12")
+    INC.load_landing_days(raw, whole, "2024-06-03", "2024-06-12")
+    assert_same_rows(_table_rows(spark, table), _table_rows(spark, whole), label="after the rerun")
+
+
+def test_quote_upsert_stopped_during_the_write_loses_nothing(spark, odd, monkeypatch):
+    bars = SQ.quote_bars(Tables(spark, odd).quote_updates.dropDuplicates(["update_id"]))
+    table = os.path.join(_scratch(), "bars")
+    early = F.col("symbol") < "M"
+    SQ.upsert_bars(bars.where(early), table)
+    with monkeypatch.context() as stopping:
+        _stop_before_completion(stopping, SQ)
+        with pytest.raises(InterruptedError):
+            SQ.upsert_bars(bars.where(~early), table)
+    SQ.upsert_bars(bars.where(~early), table)
+    assert_matches_sql(SQ.read_bars(spark, table), odd, QUOTE_BARS_SQL)
+
+
+def test_streams_read_only_the_named_table(spark, odd):
+    folder = _scratch()
+    raw = Tables(spark, odd).stock_prices.limit(50)
+    raw.write.parquet(os.path.join(folder, "stock_prices.parquet"))
+    raw.write.parquet(os.path.join(folder, "stock_prices.parquet.old"))
+    alone = SB.staged_bar_stream(spark, Tables(spark, folder).stream_path("stock_prices"))
+    table = os.path.join(folder, "staged")
+    SB.start_bar_ingest(alone, table, os.path.join(folder, "checkpoint")).awaitTermination()
+    read = {os.path.basename(os.path.dirname(f)) for log in glob.glob(os.path.join(folder, "checkpoint", "sources", "0", "*")) for f in re.findall(r'"path":"([^"]+)"', open(log).read())}
+    assert read == {"stock_prices.parquet"}
 
 
 # ---------------------------------------------------------------- streams
@@ -276,6 +310,21 @@ def test_daily_batch_rerun_leaves_same_outputs(spark, sf001):
     assert {"staged_bars", "fact_daily_performance", "mart_risk_metrics", "quality_alerts"} <= set(first)
 
 
+def test_daily_batch_ignores_what_lands_after_its_run_date(spark, odd):
+    run_date, end = "2024-06-14", F.lit("2024-06-15").cast("timestamp")
+    folder = _scratch()
+    for name in ("sector_map", "market_indices", "macro_readings"):
+        getattr(Tables(spark, odd), name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    Tables(spark, odd).stock_prices.where(F.col("created_at") < end).write.parquet(os.path.join(folder, "stock_prices.parquet"))
+    later, then = (
+        {r.output: r.path for r in jobs.daily_batch_run(spark, f, run_date, out=_scratch()).collect()} for f in (odd, folder)
+    )
+    assert later.keys() == then.keys()
+    for name in later.keys() - {"staged_bars"}:
+        full, early = spark.read.parquet(later[name]), spark.read.parquet(then[name])
+        assert_same_rows(rows_of_spark(full, full.columns), rows_of_spark(early, full.columns), label=name)
+
+
 def test_sector_analysis_run_writes_every_output(spark, sf001):
     out = _scratch()
     metrics = jobs.sector_analysis_run(spark, sf001, out=out)
