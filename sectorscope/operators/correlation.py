@@ -1,13 +1,11 @@
 """Cross-sector return correlations.
 
 The daily sector returns are pivoted into a dates x sectors panel (one row
-per date, one column per sector) and every pair's Pearson correlation is
-computed in a single aggregation pass over that panel.  No row is emitted per
-pair and date, and no cross join is needed to list pairs without shared days:
-each pair is a column pair of the panel.  The panel has one row per date and
-one column per sector, so its size depends on neither the number of symbols
-nor the bar count; the sector list itself (a handful of names) is read once
-to name the columns.
+per date, one column per sector), each row gives one entry per pair of sectors,
+and the entries are grouped by pair.  Pairs without shared days have entries
+too, so no cross join is needed to list them.  The panel's size depends on
+neither the number of symbols nor the bar count; the sector list itself (a
+handful of names) is read once to name the columns.
 
 Each unordered pair is computed once and mirrored, so the result is exactly
 symmetric.
@@ -37,30 +35,24 @@ def sector_correlations(daily: DataFrame, names: list[str] | None = None) -> Dat
     """
     names = names if names is not None else sector_list(daily)
     panel = _panel(daily, names)
-    aggs = []
-    for i in range(len(names)):
-        for j in range(i, len(names)):
-            x, y = F.col(f"s{i}"), F.col(f"s{j}")
-            aggs.append(F.count_if(x.isNotNull() & y.isNotNull()).alias(f"n_{i}_{j}"))
-            aggs.append(pearson(y, x).alias(f"c_{i}_{j}"))
-    if not aggs:
+    if not names:
         return daily.sparkSession.createDataFrame(
             [], "sector_a string, sector_b string, n_days bigint, correlation double"
         )
-    stats = panel.agg(*aggs)
-    entries = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(
-                F.struct(
-                    F.lit(a).alias("sector_a"),
-                    F.lit(b).alias("sector_b"),
-                    F.col(f"n_{lo}_{hi}").alias("n_days"),
-                    F.col(f"c_{lo}_{hi}").alias("correlation"),
-                )
-            )
-    return stats.select(F.explode(F.array(*entries)).alias("pair")).select("pair.*")
+    pairs = [
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"s{i}").alias("x"), F.col(f"s{j}").alias("y"))
+        for i, a in enumerate(names)
+        for j, b in enumerate(names)
+        if i <= j
+    ]
+    stats = panel.select(F.explode(F.array(*pairs)).alias("p")).groupBy("p.a", "p.b").agg(
+        F.count_if(F.col("p.x").isNotNull() & F.col("p.y").isNotNull()).alias("n_days"),
+        pearson("p.y", "p.x").alias("correlation"),
+    )
+    one_way = F.struct(F.col("a").alias("sector_a"), F.col("b").alias("sector_b"))
+    other_way = F.struct(F.col("b").alias("sector_a"), F.col("a").alias("sector_b"))
+    sides = F.when(F.col("a") == F.col("b"), F.array(one_way)).otherwise(F.array(one_way, other_way))
+    return stats.select(F.explode(sides).alias("side"), "n_days", "correlation").select("side.*", "n_days", "correlation")
 
 
 def correlation_matrix(pairs: DataFrame, names: list[str]) -> DataFrame:
