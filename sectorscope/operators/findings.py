@@ -137,11 +137,11 @@ def insights(metrics: DataFrame, pairs: DataFrame, orders: DataFrame) -> DataFra
 
 def _pct(x, signed: bool):
     fmt = "%+.2f%%" if signed else "%.2f%%"
-    return F.coalesce(F.format_string(fmt, F.round(x * F.lit(100.0), 2)), F.lit("n/a"))
+    return F.when(x.isNotNull(), F.format_string(fmt, F.round(x * F.lit(100.0), 2))).otherwise("n/a")
 
 
 def _num(x):
-    return F.coalesce(F.format_string("%.2f", F.round(x, 2)), F.lit("n/a"))
+    return F.when(x.isNotNull(), F.format_string("%.2f", F.round(x, 2))).otherwise("n/a")
 
 
 def executive_summary(metrics: DataFrame, found: DataFrame) -> DataFrame:
@@ -153,12 +153,12 @@ def executive_summary(metrics: DataFrame, found: DataFrame) -> DataFrame:
     """
     f = found
     lines = [
-        ("performance", 1, "top_sector", F.format_string("Best sector: %s (%s)", "top_sector", _pct(F.col("top_return"), True))),
-        ("performance", 2, "worst_sector", F.format_string("Worst sector: %s (%s)", "worst_sector", _pct(F.col("worst_return"), True))),
-        ("risk", 1, "calm_sector", F.format_string("Least volatile: %s (%s vol.)", "calm_sector", _pct(F.col("calm_volatility"), False))),
-        ("risk", 2, "sharpe_sector", F.format_string("Best Sharpe: %s (%s)", "sharpe_sector", _num(F.col("sharpe_value")))),
-        ("correlation", 1, "high_a", F.format_string("Most correlated: %s <-> %s (%s)", "high_a", "high_b", _num(F.col("high_corr")))),
-        ("correlation", 2, "low_a", F.format_string("Least correlated: %s <-> %s (%s)", "low_a", "low_b", _num(F.col("low_corr")))),
+        ("performance", 1, "top_sector", F.concat(_pct(F.col("top_return"), True), F.lit(" over the year put "), "top_sector", F.lit(" ahead of all other sectors."))),
+        ("performance", 2, "worst_sector", F.concat("worst_sector", F.lit(" came last with "), _pct(F.col("worst_return"), True), F.lit("."))),
+        ("risk", 1, "calm_sector", F.concat(F.lit("The steadiest returns were those of "), "calm_sector", F.lit(", at an annual volatility of "), _pct(F.col("calm_volatility"), False), F.lit("."))),
+        ("risk", 2, "sharpe_sector", F.concat("sharpe_sector", F.lit(" paid best for its risk: its Sharpe ratio is "), _num(F.col("sharpe_value")), F.lit("."))),
+        ("correlation", 1, "high_a", F.concat("high_a", F.lit(" and "), "high_b", F.lit(" moved most alike (correlation "), _num(F.col("high_corr")), F.lit(")."))),
+        ("correlation", 2, "low_a", F.concat(F.lit("To diversify, pair "), "low_a", F.lit(" with "), "low_b", F.lit(", whose correlation of "), _num(F.col("low_corr")), F.lit(" is the lowest."))),
     ]
     # One pass over the findings row: each present finding becomes one line.
     entries = F.array(
@@ -175,12 +175,11 @@ def executive_summary(metrics: DataFrame, found: DataFrame) -> DataFrame:
     per_sector = metrics.select(
         F.lit("sectors").alias("section"),
         F.row_number().over(w).cast("int").alias("line_no"),
-        F.format_string(
-            "%s | return %s | volatility %s | Sharpe %s",
+        F.concat(
             F.col("sector_name"),
-            _pct(F.col("total_return_1y"), True),
-            _pct(F.col("volatility_1y"), False),
-            _num(F.col("sharpe_ratio")),
+            F.lit(" returned "), _pct(F.col("total_return_1y"), True),
+            F.lit(" at "), _pct(F.col("volatility_1y"), False),
+            F.lit(" volatility, a Sharpe ratio of "), _num(F.col("sharpe_ratio")), F.lit("."),
         ).alias("text"),
     )
     return found_lines.unionByName(per_sector)

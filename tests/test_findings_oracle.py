@@ -36,6 +36,31 @@ def test_summary_lines(spark, sf001):
     assert sum(1 for r in rows if r.section == "sectors") == n_sectors
 
 
+def test_summary_names_every_sector_and_value(spark):
+    metrics = spark.createDataFrame(
+        [("Energy", 1, 0.1234, 0.2, 0.617), ("Utilities", 2, -0.05, 0.1, None)],
+        "sector_name string, sector_order int, total_return_1y double, volatility_1y double, sharpe_ratio double",
+    )
+    pairs = spark.createDataFrame(
+        [("Energy", "Utilities", 200, 0.456), ("Utilities", "Energy", 200, 0.456)],
+        "sector_a string, sector_b string, n_days bigint, correlation double",
+    )
+    found = FD.insights(metrics, pairs, metrics.select("sector_name", "sector_order"))
+    texts = {(r.section, r.line_no): r.text for r in FD.executive_summary(metrics, found).collect()}
+    expected = {
+        ("performance", 1): ("Energy", "+12.34%"),
+        ("performance", 2): ("Utilities", "-5.00%"),
+        ("risk", 1): ("Utilities", "10.00%"),
+        ("risk", 2): ("Energy", "0.62"),
+        ("correlation", 1): ("Energy", "Utilities", "0.46"),
+        ("correlation", 2): ("Energy", "Utilities", "0.46"),
+        ("sectors", 1): ("Energy", "+12.34%", "20.00%", "0.62"),
+        ("sectors", 2): ("Utilities", "-5.00%", "10.00%", "n/a"),
+    }
+    assert texts.keys() == expected.keys()
+    assert all(part in texts[key] for key, parts in expected.items() for part in parts)
+
+
 def test_correlation_matrix_is_square(spark, sf001):
     m = jobs.correlation_matrix(spark, sf001)
     rows = m.collect()
