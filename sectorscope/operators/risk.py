@@ -150,7 +150,7 @@ def min_variance_solver():
                 free[j] = False
                 w = np.clip(w, 0.0, None)
                 w /= w.sum()
-        return w
+        raise ArithmeticError("the minimum-variance weights did not converge")
 
     return solve_qp
 

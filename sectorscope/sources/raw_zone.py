@@ -25,12 +25,12 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def land_json(raw: DataFrame, path: str) -> None:
     """Write every raw row as one JSON line, partitioned by the UTC landing day of ``created_at``.
 
-    Rows are first grouped by landing day so each day is written as one file
-    per run rather than one per task.
+    Rows are first grouped by landing day, large days being split, so a day is
+    written as few files of even size.
     """
     (
         raw.withColumn("landing_date", utc_day("created_at"))
-        .repartition("landing_date")
+        .hint("rebalance", "landing_date")
         .write.mode("overwrite")
         .partitionBy("landing_date")
         .option("compression", "gzip")
@@ -62,10 +62,12 @@ def land_parquet(raw: DataFrame, path: str, compression: str = "zstd") -> None:
     """Write every raw row as compressed Parquet partitioned by trading month (``yyyy-MM``).
 
     Rows whose day text is not a valid date go to the ``invalid`` partition.
+    Large months are split over several files.
     """
     month = F.coalesce(F.date_format(parse_day("date"), "yyyy-MM"), F.lit(INVALID_MONTH))
     (
         raw.withColumn("trade_month", month)
+        .hint("rebalance", "trade_month")
         .write.mode("overwrite")
         .partitionBy("trade_month")
         .option("compression", compression)
