@@ -50,6 +50,8 @@ class Passages(NamedTuple):
 
     ids: list[int]
     points: list[np.ndarray]
+    lengths: np.ndarray
+    longest: int
     grams: np.ndarray
     item: np.ndarray
     place: np.ndarray
@@ -65,7 +67,8 @@ def index_passages(items: list[tuple[int, str]]) -> Passages:
     place = np.concatenate([*map(np.arange, map(len, grams)), np.zeros(0, np.int64)]).astype(np.int64)
     present = np.zeros(1 << FILTER_BITS, bool)
     present[slot_of(every)] = True
-    return Passages([i for i, _ in items], points, every[order], item[order], place[order], present)
+    lengths = np.array([len(p) for p in points], np.int64)
+    return Passages([i for i, _ in items], points, lengths, int(lengths.max(initial=0)), every[order], item[order], place[order], present)
 
 
 def banded_edits(passage: np.ndarray, text: np.ndarray, edits: int) -> tuple[int, int]:
@@ -93,34 +96,39 @@ def passages_in(text: str, index: Passages, max_edits: float) -> Iterator[tuple[
     points = code_points(text)
     grams = qgrams(points)
     at = np.flatnonzero(index.present[slot_of(grams)])
-    first, last = (np.searchsorted(index.grams, grams[at], side) for side in ("left", "right"))
-    at, first, many = at[last > first], first[last > first], (last - first)[last > first]
+    first = np.searchsorted(index.grams, grams[at], "left")
+    at, first = (x[index.grams[np.minimum(first, len(index.grams) - 1)] == grams[at]] for x in (at, first))
+    last = np.searchsorted(index.grams, grams[at], "right")
+    many = last - first
     if not len(at):
         return
     entry = np.repeat(first, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    item, diagonal = index.item[entry], np.repeat(at, many) - index.place[entry]
-    order = np.lexsort((diagonal, item))
-    item, diagonal = item[order], diagonal[order]
-    starts = np.flatnonzero(np.concatenate(([True], item[1:] != item[:-1])))
-    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(item)], strict=True):
-        own, passage = diagonal[start:end], index.points[item[start]]
-        edits = int(max_edits * len(passage))
-        need = max(1, len(passage) - Q + 1 - edits * Q)
-        # Bands of 2 * edits diagonals that start at each shared q-gram.
-        shared = np.searchsorted(own, own + 2 * edits, "right") - np.arange(len(own))
-        best, tried = None, None
-        for low in own[shared >= need].tolist():
-            if tried is not None and low <= tried + edits:
-                continue  # the last alignment covered this band's start
-            tried = low
-            begin = max(0, low - edits)
-            found, stop = banded_edits(passage, points[begin : begin + len(passage) + 4 * edits + 1], edits)
-            if found <= edits and (best is None or found < best[1]):
-                best = (max(0, begin + stop - len(passage)), found)
-            if found == 0:
-                break
-        if best:
-            yield int(item[start]), *best
+    item, place = index.item[entry], index.place[entry]
+    diagonal = np.repeat(at, many) - place
+    # One sorted axis for all items: an item's diagonals lie apart from the next one's.
+    apart = len(points) + 2 * index.longest + 1
+    order = np.argsort(item * apart + diagonal)
+    item, place, diagonal = item[order], place[order], diagonal[order]
+    axis = item * apart + diagonal
+    # Bands of 2 * edits diagonals that start at each shared q-gram.
+    lengths = index.lengths[item]
+    edits = (max_edits * lengths).astype(np.int64)
+    need = np.maximum(1, lengths - Q + 1 - edits * Q)
+    shared = np.searchsorted(axis, axis + 2 * edits, "right") - np.arange(len(axis))
+    tried, best = (-1, 0), {}
+    for start in np.flatnonzero(shared >= need).tolist():
+        own, low, most = int(item[start]), int(diagonal[start]), int(edits[start])
+        if tried[0] == own and low <= tried[1] + most or best.get(own, (0, 1))[1] == 0:
+            continue  # an alignment covered this band's start, or nothing can be better
+        if len(np.unique(place[start : start + shared[start]])) < need[start]:
+            continue  # a q-gram of the passage counts once, however often the text repeats it
+        tried, begin = (own, low), max(0, low - most)
+        passage = index.points[own]
+        found, stop = banded_edits(passage, points[begin : begin + len(passage) + 4 * most + 1], most)
+        if found <= most and (own not in best or found < best[own][1]):
+            best[own] = (max(0, begin + stop - len(passage)), found)
+    for own, (begin, found) in best.items():
+        yield own, begin, found
 
 
 def _search(items: list[tuple[int, str]], max_edits: float):
