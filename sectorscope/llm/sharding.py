@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sectorscope.llm.tables import stored
 
 BUCKET_BYTES = 32 << 20
+BROADCAST_BUCKETS = 1_000_000  # rows of 24 bytes; more bucket offsets than this are joined by a shuffle
 
 
 def shard_of(key: Column, shards: int, seed: int) -> Column:
@@ -69,6 +70,8 @@ def write_shards(docs: DataFrame, shards: int, seed: int = 17, bucket_bytes: int
         .withColumn("first", F.sum("count").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("count"))
         .drop("count")
     )
+    if sum(buckets.values()) <= BROADCAST_BUCKETS:
+        before = F.broadcast(before)
     return written.join(before, ["shard", "bucket"]).select(
         "shard", (F.col("first") + F.col("place")).alias("slot"), "grown_shard", "size", "row"
     )
