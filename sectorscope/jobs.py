@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorscope.operators import backtests as BT
 from sectorscope.operators import bars as B
 from sectorscope.operators import company as CO
 from sectorscope.operators import correlation as C
@@ -22,6 +23,7 @@ from sectorscope.operators import findings as FD
 from sectorscope.operators import features as FT
 from sectorscope.operators import macro as MC
 from sectorscope.operators import market as MK
+from sectorscope.operators import members as MB
 from sectorscope.operators import periods as P
 from sectorscope.operators import quality as Q
 from sectorscope.operators import quotes as QT
@@ -36,6 +38,7 @@ from sectorscope.plans import rolling as RL
 from sectorscope.plans import study as ST
 from sectorscope.sources import exports as EX
 from sectorscope.sources import incremental as INC
+from sectorscope.sources import quarantine as QN
 from sectorscope.sources import raw_zone as RZ
 from sectorscope.sources.tables import Tables, checkpoint_root, work_dir
 from sectorscope.streaming import bars as SB
@@ -142,6 +145,20 @@ def member_return_panel(
     return S.member_return_panel(feats, U.sector_universe(t.sector_map), sector)
 
 
+def member_contribution(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Which stocks drove each sector: every member's part of the sector's summed daily returns."""
+    t = Tables(spark, folder)
+    feats = FT.symbol_features(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
+    return MB.member_contribution(feats, U.sector_universe(t.sector_map))
+
+
+def sector_cap_weighted_returns(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Daily sector return weighted by the members' market value, beside the equal-weight return."""
+    t = Tables(spark, folder)
+    feats = FT.symbol_features(t.stock_prices, U.universe_symbols(t.sector_map), as_of)
+    return MB.cap_weighted_returns(feats, U.sector_universe(t.sector_map), t.companies)
+
+
 # ---------------------------------------------------------------- correlations and findings
 
 
@@ -267,6 +284,14 @@ def market_correlation(
     return MK.market_correlation(_daily(t, as_of), _market(t, index))
 
 
+def sector_tracking_error(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, index: str = MK.EQUAL_WEIGHT_INDEX
+) -> DataFrame:
+    """Annualised deviation of each sector's daily return from the equal-weight market index."""
+    t = Tables(spark, folder)
+    return MK.tracking_error(_daily(t, as_of), _market(t, index))
+
+
 def stg_macro_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Staged macro readings: latest release per period with the change from the previous period."""
     return MC.stg_macro_indicators(Tables(spark, folder).macro_readings)
@@ -278,6 +303,12 @@ def macro_asof_join(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
     return MC.macro_asof_join(_daily(t, as_of), t.macro_readings, as_of)
 
 
+def vix_regime_returns(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Mean return and volatility of each sector on days of high and of low market fear (VIX against its median)."""
+    t = Tables(spark, folder)
+    return MC.regime_returns(_daily_saved(t, as_of), t.macro_readings, as_of)
+
+
 def macro_correlation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Correlation of monthly sector returns with each indicator's monthly change."""
     t = Tables(spark, folder)
@@ -345,6 +376,29 @@ def sector_rotation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
     return SG.sector_rotation(_daily(Tables(spark, folder), as_of))
 
 
+def _daily_history(t: Tables) -> DataFrame:
+    """Sector-day returns over all clean bars, so only a symbol's very first bar lacks a return."""
+    return S.sector_daily_returns(FT.daily_returns(B.clean_bars(t.stock_prices)), U.sector_universe(t.sector_map))
+
+
+def value_at_risk_backtest(spark: SparkSession, folder: str, confidence: float = 0.95, n: int = 252) -> DataFrame:
+    """How often each sector's daily loss exceeded the value at risk of the ``n`` returns before it."""
+    return BT.value_at_risk_backtest(_daily_history(Tables(spark, folder)), confidence, n)
+
+
+def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly value of following the trading signals over the whole history, beside holding all sectors."""
+    checkpoint_root(spark)
+    daily = _daily_history(Tables(spark, folder)).checkpoint()
+    return BT.signal_backtest(SG.sector_rotation(daily), MT.mart_trading_signals(daily))
+
+
+def sector_index_check(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The computed sector index against the published indices of the same sector, day by day."""
+    t = Tables(spark, folder)
+    return BT.sector_index_check(SG.sector_index(_daily(t, as_of)), t.sector_indices)
+
+
 # ---------------------------------------------------------------- data quality and runs
 
 
@@ -483,6 +537,12 @@ def raw_zone_parquet(spark: SparkSession, folder: str, month: str = "2024-06", o
     return RZ.read_month(spark, path, month)
 
 
+def raw_bar_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Split the landed bars into usable ones and a quarantine with reasons; return the quarantine."""
+    base = _out(spark, out, "raw_bar_validation")
+    return QN.split_bars(Tables(spark, folder).stock_prices, os.path.join(base, "accepted"), os.path.join(base, "quarantine"))
+
+
 def bars_incremental_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load all landing days of the raw bars into the staged table in one merge."""
     table = _out(spark, out, "staged_bars")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorscope.functions.columns import as_date, compound, not_nan, pearson
+from sectorscope.functions.columns import annualised_vol, as_date, compound, not_nan, pearson
 from sectorscope.operators.sectors import SECTOR_DAILY_SERIES_SQL
 
 
@@ -71,6 +71,29 @@ def macro_asof_join(days: DataFrame, readings: DataFrame, as_of) -> DataFrame:
     )
 
 
+def regime_returns(daily: DataFrame, readings: DataFrame, as_of, indicator: str = "VIX") -> DataFrame:
+    """Mean return and volatility per sector on days when ``indicator`` is above its median, and on the others.
+
+    A day's reading is the latest one released by then; days without one are
+    left out.  The median counts every day once.
+    """
+    known = macro_asof_join(daily, readings, as_of).where(F.col("indicator") == indicator)
+    median = known.agg(F.median("value")).scalar()
+    days = known.select("price_date", "value").withColumn("median", median)
+    regime = F.when(F.col("value") > F.col("median"), "above").otherwise("below")
+    return (
+        daily.where(F.col("sector_return").isNotNull())
+        .join(days, "price_date")
+        .groupBy("sector_name", regime.alias("regime"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg("sector_return").alias("mean_return"),
+            annualised_vol("sector_return").alias("volatility"),
+            F.max("median").alias("vix_median"),
+        )
+    )
+
+
 def sector_month_returns(daily: DataFrame) -> DataFrame:
     """Compounded sector return per calendar month over its non-NULL daily returns."""
     return (
@@ -137,6 +160,14 @@ MACRO_ASOF_JOIN_SQL = (
     "SELECT price_date, indicator, obs_date, release_date, value FROM c WHERE k = 1"
 )
 
+VIX_REGIME_RETURNS_SQL = (
+    "WITH v AS (SELECT price_date, value FROM (" + MACRO_ASOF_JOIN_SQL + ") WHERE indicator = 'VIX'), "
+    "q AS (SELECT median(value) AS vix_median FROM v), s AS (" + SECTOR_DAILY_SERIES_SQL + ") "
+    "SELECT sector_name, CASE WHEN value > vix_median THEN 'above' ELSE 'below' END AS regime, count(*) AS n_days, "
+    "avg(sector_return) AS mean_return, stddev_samp(sector_return) * sqrt(252) AS volatility, vix_median "
+    "FROM s JOIN v USING (price_date), q WHERE sector_return IS NOT NULL GROUP BY ALL"
+)
+
 _MONTHLY_PAIRS_SQL = (
     "WITH s AS (" + SECTOR_DAILY_SERIES_SQL + "), "
     "sm AS (SELECT sector_name, date_trunc('month', price_date) AS month, product(1 + sector_return) - 1 AS y "

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorscope.functions.columns import TRADING_DAYS, compound, not_nan, pearson
+from sectorscope.functions.columns import TRADING_DAYS, annualised_vol, compound, not_nan, pearson
 from sectorscope.operators.sectors import SECTOR_DAILY_SERIES_SQL
 
 DEFAULT_INDEX = "MKT"
+EQUAL_WEIGHT_INDEX = "MKTEW"
 
 
 def stg_market_indices(indices: DataFrame) -> DataFrame:
@@ -96,6 +97,14 @@ def market_correlation(daily: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
+def tracking_error(daily: DataFrame, market: DataFrame) -> DataFrame:
+    """Annualised deviation of the sector return from the market return on shared days."""
+    return with_market(daily, market).groupBy("sector_name").agg(
+        F.count_if("shared").alias("n_days"),
+        annualised_vol(F.col("r") - F.col("m")).alias("tracking_error"),
+    )
+
+
 # Reference statements in DuckDB SQL (as_of 2025-01-01, index MKT).
 
 STG_MARKET_INDICES_SQL = (
@@ -134,6 +143,11 @@ ALPHA_BETA_SQL = (
     "CASE WHEN count(r) >= 2 AND var_samp(m) > 0 THEN regr_slope(r, m) END AS beta FROM j GROUP BY 1"
 )
 
+SECTOR_TRACKING_ERROR_SQL = (
+    _SHARED_SQL.replace("'MKT'", "'MKTEW'") + "SELECT sector_name, count(r) AS n_days, "
+    "stddev_samp(r - m) * sqrt(252) AS tracking_error FROM j GROUP BY 1"
+)
+
 MARKET_CORRELATION_SQL = (
     _SHARED_SQL + "SELECT sector_name, count(r) AS n_days, "
     "CASE WHEN count(r) >= 2 AND regr_sxx(r, m) > 0 AND regr_syy(r, m) > 0 "

@@ -69,6 +69,14 @@ MARKET_INDICES = _schema(
     ("created_at", TimestampType()),
 )
 
+SECTOR_INDICES = _schema(
+    ("index_symbol", StringType()),
+    ("sector_name", StringType()),
+    ("price_date", DateType()),
+    ("close_level", DoubleType()),
+    ("created_at", TimestampType()),
+)
+
 MACRO_READINGS = _schema(
     ("indicator", StringType()),
     ("obs_date", DateType()),
@@ -94,6 +102,7 @@ TABLES = {
     "sector_map": SECTOR_MAP,
     "companies": COMPANIES,
     "market_indices": MARKET_INDICES,
+    "sector_indices": SECTOR_INDICES,
     "macro_readings": MACRO_READINGS,
     "run_log": RUN_LOG,
 }

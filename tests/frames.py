@@ -15,6 +15,7 @@ TABLES = [
     "sector_map",
     "companies",
     "market_indices",
+    "sector_indices",
     "macro_readings",
     "run_log",
 ]

@@ -3,11 +3,14 @@
 import pytest
 
 from sectorscope import jobs
+from sectorscope.operators import backtests as BT
 from sectorscope.operators import macro as MC
 from sectorscope.operators import market as MK
+from sectorscope.operators import members as MB
 from sectorscope.operators import periods as P
 from sectorscope.operators import risk as R
 from sectorscope.operators import signals as SG
+from sectorscope.sources import quarantine as QN
 from tests.frames import assert_matches_sql
 
 CASES = [
@@ -30,6 +33,14 @@ CASES = [
     ("drawdown", jobs.drawdown, SG.DRAWDOWN_SQL),
     ("sector_momentum", jobs.sector_momentum, SG.SECTOR_MOMENTUM_SQL),
     ("sector_rotation", jobs.sector_rotation, SG.SECTOR_ROTATION_SQL),
+    ("member_contribution", jobs.member_contribution, MB.MEMBER_CONTRIBUTION_SQL),
+    ("sector_cap_weighted_returns", jobs.sector_cap_weighted_returns, MB.SECTOR_CAP_WEIGHTED_RETURNS_SQL),
+    ("sector_tracking_error", jobs.sector_tracking_error, MK.SECTOR_TRACKING_ERROR_SQL),
+    ("vix_regime_returns", jobs.vix_regime_returns, MC.VIX_REGIME_RETURNS_SQL),
+    ("value_at_risk_backtest", jobs.value_at_risk_backtest, BT.VALUE_AT_RISK_BACKTEST_SQL),
+    ("signal_backtest", jobs.signal_backtest, BT.SIGNAL_BACKTEST_SQL),
+    ("sector_index_check", jobs.sector_index_check, BT.SECTOR_INDEX_CHECK_SQL),
+    ("raw_bar_validation", jobs.raw_bar_validation, QN.RAW_BAR_VALIDATION_SQL),
 ]
 
 
