@@ -2,14 +2,12 @@
 
 Running the one-year study once per month would read and window every bar
 about twelve times.  Instead the member returns are computed once over the
-whole history and summed per (sector, day).  A window ending before
-``as_of`` differs from the whole history in one way only: each symbol's
-first bar inside the window has no return, because its previous close lies
-outside.  Those first bars are few — one per symbol and window — and are
-found directly: a bar with previous bar on day ``p`` is the first of every
-window whose start falls in ``(p, d]``.  Their returns are subtracted from
-the day sums.  The work is one pass over the bars plus symbols x months
-small rows, and the per-window rows are sectors x days x 12.
+whole history.  A window ending before ``as_of`` differs from the whole history
+in one way only: a symbol's first bar inside the window has no return, because
+its previous close lies outside.  So each return carries the last ``as_of``
+whose window still holds its previous close, and the returns are summed per
+(sector, day, last ``as_of``).  The rows that are spread over the windows are
+sectors x days and the few gaps in trading, whatever the number of symbols.
 """
 
 from __future__ import annotations
@@ -57,40 +55,21 @@ def rolling_sector_metrics(raw: DataFrame, members: DataFrame) -> DataFrame:
         "symbol",
         "price_date",
         (F.try_divide(F.col("close_price"), F.lag("close_price").over(w)) - F.lit(1.0)).alias("r"),
-        F.lag("price_date").over(w).alias("prev_day"),
+        F.trunc(F.date_add(F.lag("price_date").over(w), LOOKBACK_DAYS), "month").alias("last_as_of"),
     )
-    tagged = rets.join(members.select("symbol", "sector_name"), "symbol")
-
-    # Whole-history sums per sector and day; a day with any member bar keeps its row.
-    day_sums = tagged.groupBy("sector_name", "price_date").agg(
+    # A day with any member bar keeps its row, with or without returns.
+    sums = rets.join(members.select("symbol", "sector_name"), "symbol").groupBy("sector_name", "price_date", "last_as_of").agg(
         F.sum("r").alias("s"), F.count("r").alias("n")
     )
 
-    # Each return-bearing bar is the first bar of the windows starting in (prev_day, price_date],
-    # i.e. of every as_of in (max(prev_day + 365, price_date), price_date + 365].
-    lower = F.greatest(F.date_add("prev_day", LOOKBACK_DAYS), F.col("price_date"))
-    until = F.date_add("price_date", LOOKBACK_DAYS)
-    firsts = (
-        tagged.where(F.col("r").isNotNull())
-        .select("sector_name", "price_date", "r", F.explode(_month_starts_after(lower, until)).alias("as_of"))
-        .join(as_ofs, "as_of", "left_semi")
-        .groupBy("as_of", "sector_name", "price_date")
-        .agg(F.sum("r").alias("e"), F.count(F.lit(1)).alias("c"))
-    )
-
     # Every sector-day belongs to the windows of the as_of values in (price_date, price_date + 365].
-    windows = day_sums.select(
-        "sector_name",
-        "price_date",
-        "s",
-        "n",
-        F.explode(_month_starts_after(F.col("price_date"), F.date_add("price_date", LOOKBACK_DAYS))).alias("as_of"),
+    windows = sums.select(
+        "*", F.explode(_month_starts_after(F.col("price_date"), F.date_add("price_date", LOOKBACK_DAYS))).alias("as_of")
     ).join(as_ofs, "as_of", "left_semi")
-
-    joined = windows.join(firsts, ["as_of", "sector_name", "price_date"], "left")
-    n = F.col("n") - F.coalesce(F.col("c"), F.lit(0))
-    sector_return = F.when(n > 0, (F.coalesce(F.col("s"), F.lit(0.0)) - F.coalesce(F.col("e"), F.lit(0.0))) / n)
-    daily = joined.select("as_of", "sector_name", "price_date", sector_return.alias("sector_return"))
+    inside = F.col("as_of") <= F.col("last_as_of")
+    daily = windows.groupBy("as_of", "sector_name", "price_date").agg(
+        F.try_divide(F.sum(F.when(inside, F.col("s"))), F.sum(F.when(inside, F.col("n")))).alias("sector_return")
+    )
     return daily.groupBy("as_of", "sector_name").agg(*metric_columns())
 
 

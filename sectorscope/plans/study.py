@@ -3,10 +3,10 @@
 Stages: read bars and classification with declared schemas, report each
 symbol's load status, compute clean bars and symbol features, the sector
 series, metrics and correlations, the six findings and the summary text, and
-export three CSV files.  The sector-day returns feed every later stage, so
-they are checkpointed once into the shared checkpoint folder: later stages
-reuse them without rescanning the bars, and a lost executor recomputes from
-the checkpoint rather than from the raw scan.
+export three CSV files.  The bars with their features and the sector-day returns
+feed several later stages, so both are checkpointed once into the shared
+checkpoint folder: later stages reuse them without rescanning the raw bars, and a
+lost executor recomputes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def run_study(spark: SparkSession, raw: DataFrame, sector_map: DataFrame, as_of,
     usage = quality.window_usage(raw, symbols, as_of)
     load_status = write_table(quality.ingest_status(symbols, usage), os.path.join(out, "load_status"))
 
-    feats = features.symbol_features(raw, symbols, as_of)
-    daily = sectors.sector_daily_returns(feats, members).checkpoint()
+    bars = features.enriched_bars(raw, symbols, as_of).checkpoint()
+    daily = sectors.sector_daily_returns(bars, members).checkpoint()
 
     metrics = sectors.sector_metrics(daily).checkpoint()
     names = sectors.sector_list(daily)
@@ -51,9 +51,7 @@ def run_study(spark: SparkSession, raw: DataFrame, sector_map: DataFrame, as_of,
     found = write_table(findings.insights(metrics, pairs, orders), os.path.join(out, "insights"))
     summary = write_table(findings.executive_summary(metrics, found), os.path.join(out, "summary"))
 
-    enriched = exports.export_enriched_bars(
-        features.enriched_bars(raw, symbols, as_of), os.path.join(out, "sector_raw_data_csv")
-    )
+    enriched = exports.export_enriched_bars(bars, os.path.join(out, "sector_raw_data_csv"))
     metrics_file = exports.export_metrics(metrics, os.path.join(out, "sector_metrics_csv"))
     corr_file = exports.export_correlation_matrix(
         correlation.correlation_matrix(pairs, names), os.path.join(out, "sector_correlations_csv")
