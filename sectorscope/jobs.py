@@ -42,6 +42,7 @@ from sectorscope.sources import quarantine as QN
 from sectorscope.sources import raw_zone as RZ
 from sectorscope.sources.tables import Tables, checkpoint_root, work_dir
 from sectorscope.streaming import bars as SB
+from sectorscope.streaming import live as SL
 from sectorscope.streaming import quotes as SQ
 
 DEFAULT_AS_OF = "2025-01-01"
@@ -572,6 +573,14 @@ def quote_bar_stream(spark: SparkSession, folder: str, out: str | None = None) -
     return SQ.read_bars(spark, table)
 
 
+def live_sector_returns(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Half-hourly sector returns of the trading day against the previous close, from the quote stream."""
+    base, t = _out(spark, out, "live_sector_returns"), Tables(spark, folder)
+    table = os.path.join(base, "snapshots")
+    SL.start_snapshot_merge(spark, t.stream_path("quote_updates"), table, os.path.join(base, "checkpoint")).awaitTermination()
+    return SL.live_sector_returns(SL.read_snapshots(spark, table), B.multi_source_merge(t.stock_prices), U.sector_universe(t.sector_map))
+
+
 def fact_daily_performance(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stage raw bars as a typed view, build the daily fact table and write it, replacing the previous one."""
     t = Tables(spark, folder)
