@@ -90,10 +90,6 @@ def normalize_symbol(x: Column | str) -> Column:
     return F.upper(F.regexp_replace(x, r"^\s+|\s+$", ""))
 
 
-def window_start(as_of: Column) -> Column:
-    return F.date_sub(as_of, LOOKBACK_DAYS)
-
-
 def in_window(day: Column | str, as_of: Column, lookback_days: int = LOOKBACK_DAYS) -> Column:
     """``as_of - lookback_days <= day < as_of``."""
     day = F.col(day) if isinstance(day, str) else day

@@ -191,14 +191,17 @@ def price_history_scan(raw: DataFrame, universe: DataFrame, as_of) -> DataFrame:
 
 
 def staged_bars(raw: DataFrame, cutoff: str = STAGING_CUTOFF) -> DataFrame:
-    """Staged, typed bars with one row per (symbol, price_date).
+    """Staged, typed bars with one row per (symbol, price_date)."""
+    return pick_staged(stg_stock_prices(raw, cutoff))
 
-    The staging filter and rounding apply first; a close that does not fit
-    decimal(10,2) drops the row.  The choice among a day's rows follows the
-    clean-bar rule on the rounded close.
+
+def pick_staged(staged: DataFrame) -> DataFrame:
+    """One row per (symbol, price_date) of the staging view.
+
+    A close that does not fit decimal(10,2) drops the row.  The choice among a
+    day's rows follows the clean-bar rule on the rounded close.
     """
-    staged = stg_stock_prices(raw, cutoff).where(F.col("close_price").isNotNull())
-    staged = staged.withColumnRenamed("ingestion_timestamp", "created_at")
+    staged = staged.where(F.col("close_price").isNotNull()).withColumnRenamed("ingestion_timestamp", "created_at")
     return pick_bar(staged, ["symbol", "price_date"]).withColumnRenamed(
         "created_at", "ingestion_timestamp"
     )

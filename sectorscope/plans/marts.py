@@ -12,19 +12,16 @@ from pyspark.sql import functions as F
 
 from sectorscope.functions.columns import SQRT_TRADING_DAYS, running, trailing
 from sectorscope.operators import findings, market, periods, risk, signals
-from sectorscope.operators.bars import STAGING_CUTOFF, STG_STOCK_PRICES_SQL, TIE_ORDER_SQL, staged_bars, stg_stock_prices
+from sectorscope.operators.bars import STG_STOCK_PRICES_SQL, TIE_ORDER_SQL, pick_staged, stg_stock_prices
 from sectorscope.operators.sectors import SECTOR_METRICS_SQL
 from sectorscope.operators.universe import DIM_SECTORS_SQL
 
 VOLATILITY_ROWS = 30
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the written table read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -75,7 +72,7 @@ def mart_volatility(staged: DataFrame, price_column: str = "adjusted_close", n:
 def stage_view(spark: SparkSession, raw: DataFrame, name: str = "stg_stock_prices") -> DataFrame:
     """Register the typed staging view and return its one-bar-per-day selection."""
     stg_stock_prices(raw).createOrReplaceTempView(name)
-    return staged_bars(raw, STAGING_CUTOFF)
+    return pick_staged(spark.table(name))
 
 
 def mart_risk_metrics(metrics: DataFrame, daily: DataFrame, mkt: DataFrame, confidence: float = 0.95) -> DataFrame:
