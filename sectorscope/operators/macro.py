@@ -116,6 +116,10 @@ def indicator_month_changes(staged: DataFrame) -> DataFrame:
 
 
 def monthly_pairs(daily: DataFrame, staged: DataFrame) -> DataFrame:
+    """Monthly sector returns (``y``) beside indicator changes (``x``).
+
+    A sector and indicator without a shared month have no row, here and in the studies built on it.
+    """
     pairs = sector_month_returns(daily).join(indicator_month_changes(staged), "month")
     return pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 

@@ -123,3 +123,16 @@ def test_every_landed_bar_is_accepted_or_quarantined_unchanged(spark, tmp_path):
     accepted = spark.read.parquet(f"{tmp_path}/accepted")
     assert accepted.columns == raw.columns
     assert accepted.union(bad.select(raw.columns)).exceptAll(raw).count() == 0 and accepted.count() == 1
+
+
+def test_macro_studies_have_a_row_only_for_pairs_with_a_shared_month(spark):
+    readings = spark.createDataFrame(
+        [("RATE", dt.date(2024, m, 1), dt.date(2024, m, 20), float(m * m)) for m in (9, 10, 11)] + [("INFLATION", dt.date(2020, 1, 1), dt.date(2020, 2, 1), 1.0)],
+        MACRO_READINGS,
+    )
+    daily = spark.createDataFrame([("Energy", dt.date(2024, m, 5), r) for m, r in ((10, 0.1), (11, 0.2))] + [("Utilities", dt.date(2024, 1, 5), 0.1)], DAILY)
+    staged = MC.stg_macro_indicators(readings)
+    (row,) = MC.macro_factor_exposure(daily, staged).collect()
+    # Changes of 19 and 21 meet returns of 0.1 and 0.2.
+    assert (row.sector_name, row.indicator, row.n_months, row.slope) == ("Energy", "RATE", 2, pytest.approx(0.05))
+    assert [r.correlation for r in MC.macro_correlation(daily, staged).collect()] == [pytest.approx(1)]
