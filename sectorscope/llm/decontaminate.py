@@ -20,6 +20,7 @@ Q = 8
 MAX_EDITS = 0.1  # of a passage's characters
 BLOCK_CHARS = 4 << 20  # benchmark characters sent to the executors at once
 FILTER_BITS = 22
+NO_CHARACTER = np.uint32(0xFFFFFFFF)  # stands before and after a text
 
 HITS = "doc_id long, item_id long, start long, edits int"
 
@@ -79,7 +80,7 @@ def banded_edits(passage: np.ndarray, text: np.ndarray, edits: int) -> tuple[int
     in the text make the result that of the best stretch.
     """
     width = 4 * edits + 1
-    padded = np.full(len(passage) + width, np.uint32(0xFFFFFFFF))
+    padded = np.full(len(passage) + width, NO_CHARACTER)
     padded[: min(len(text), len(padded))] = text[: len(padded)]
     steps = np.arange(width)
     row = np.zeros(width, np.int64)  # row[d]: passage[:i] against text ending at i + d
@@ -122,9 +123,12 @@ def passages_in(text: str, index: Passages, max_edits: float) -> Iterator[tuple[
             continue  # an alignment covered this band's start, or nothing can be better
         if len(np.unique(place[start : start + shared[start]])) < need[start]:
             continue  # a q-gram of the passage counts once, however often the text repeats it
-        tried, begin = (own, low), max(0, low - most)
+        tried, begin = (own, low), low - most
         passage = index.points[own]
-        found, stop = banded_edits(passage, points[begin : begin + len(passage) + 4 * most + 1], most)
+        stretch = points[max(0, begin) : begin + len(passage) + 4 * most + 1]
+        if begin < 0:  # the passage may have lost more characters than stand before it
+            stretch = np.concatenate((np.full(-begin, NO_CHARACTER), stretch))
+        found, stop = banded_edits(passage, stretch, most)
         if found <= most and (own not in best or found < best[own][1]):
             best[own] = (max(0, begin + stop - len(passage)), found)
     for own, (begin, found) in best.items():

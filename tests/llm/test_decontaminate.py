@@ -43,6 +43,16 @@ def test_passages_match_a_full_alignment(spark):
     assert kept == ({*range(len(texts)), None, 900, 901} - {k for k, _ in want})
 
 
+def test_passages_at_the_start_of_a_text_may_lack_characters(spark):
+    item = "seven grey herons waited beside the frozen canal until the morning ferry came back from town"
+    words = item.split()
+    texts = [item[1:], " ".join(words[1:]), " ".join(words[:2] + words[3:]), " ".join(words[:8] + words[9:]), " ".join(words[3:])]
+    docs = documents(spark, [*texts, *(f"{text} and then went on" for text in texts)])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: (r.start, r.edits) for r in decontaminate.contaminated(docs, benchmark).collect()}
+    assert found == {k + n: (0, edits) for k, edits in enumerate((1, 6, 7, 6)) for n in (0, 5)}
+
+
 def test_band_holds_the_best_alignment():
     points = decontaminate.code_points
     assert decontaminate.banded_edits(points("abcdef"), points("zzabXcdef"), 2) == (1, 9)
