@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ BLOCK_CHARS = 4 << 20  # benchmark characters sent to the executors at once
 FILTER_BITS = 22
 NO_CHARACTER = np.uint32(0xFFFFFFFF)  # stands before and after a text
 
+# A character of a word, in scripts that put spaces between words.
+LETTER = r"[\w--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]"
+
 HITS = "doc_id long, item_id long, start long, edits int"
 
 
@@ -135,18 +139,27 @@ def passages_in(text: str, index: Passages, max_edits: float) -> Iterator[tuple[
         yield own, begin, found
 
 
+def whole_words(item: str) -> regex.Pattern:
+    """``item`` where it is not part of a longer word or number."""
+    before = r"(?<!\d[.,])" * item[0].isdigit() + rf"(?<!{LETTER})" * bool(regex.match(LETTER, item[0], regex.V1))
+    after = rf"(?!{LETTER})" * bool(regex.match(LETTER, item[-1], regex.V1)) + r"(?![.,]\d)" * item[-1].isdigit()
+    return regex.compile(before + regex.escape(item) + after, regex.V1)
+
+
 def _search(items: list[tuple[int, str]], max_edits: float):
     short = [(n, text) for n, text in items if len(text) < Q]
     long = [(n, text) for n, text in items if len(text) >= Q]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = index_passages(long)
+        patterns = [(n, item, whole_words(item)) for n, item in short]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 text = normalized(text)
                 rows += [(doc_id, index.ids[n], start, edits) for n, start, edits in passages_in(text, index, max_edits)]
-                rows += [(doc_id, n, text.find(item), 0) for n, item in short if item in text]
+                places = ((n, pattern.search(text)) for n, item, pattern in patterns if item in text)
+                rows += [(doc_id, n, place.start(), 0) for n, place in places if place]
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32())
                 yield pa.RecordBatch.from_arrays(
@@ -166,7 +179,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_E
     of bounded size, each searched in all documents.
 
     Null or blank texts on either side match nothing; items of fewer than eight
-    characters must occur exactly; equal items are all reported; null ids are
+    characters must occur exactly and as whole words; equal items are all reported; null ids are
     carried; an empty table on either side gives no rows.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").rlike(r"\S"))

@@ -53,6 +53,13 @@ def test_passages_at_the_start_of_a_text_may_lack_characters(spark):
     assert found == {k + n: (0, edits) for k, edits in enumerate((1, 6, 7, 6)) for n in (0, 5)}
 
 
+def test_short_items_match_whole_words_only(spark):
+    texts = ["born in 1942", "3.42 or 42,000 or 42nd", "the answer is 42.", "concatenate", "Cat!", "我在北京大学读书", "f(x)=2"]
+    benchmark = spark.createDataFrame([(1, "42"), (2, "cat"), (3, "北京"), (4, "(x)")], "item_id long, text string")
+    found = decontaminate.contaminated(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.start) for r in found} == {(2, 1, 14), (4, 2, 0), (5, 3, 2), (6, 4, 1)}
+
+
 def test_band_holds_the_best_alignment():
     points = decontaminate.code_points
     assert decontaminate.banded_edits(points("abcdef"), points("zzabXcdef"), 2) == (1, 9)
