@@ -1,6 +1,7 @@
 """Credentials in documents: candidate words scored by a random forest.
 
-Candidates are long words that look generated.  A forest trained on labelled
+Candidates are long words that look generated, whatever is assigned to a word
+that names a credential, and the passwords of addresses.  A forest trained on labelled
 findings tells credentials from lookalikes such as commit hashes, identifiers
 and placeholders, by the candidate's length, character transitions, dictionary
 coverage, path and neighbouring words.  The trained forest becomes one SQL
@@ -45,11 +46,23 @@ DICTIONARY = (
 # Prefixes by which services mark the credentials that they issue.
 ISSUED = "AKIA ASIA ghp_ gho_ ghs_ glpat- sk_live_ rk_live_ xoxb- xoxp- AIza npm_ SG.".split()
 
-CANDIDATE = rf"[A-Za-z0-9_+/.\-]{{{MIN_LENGTH},}}={{0,2}}"
+
+# Words, names in code, small numbers, placeholders, calls, paths and addresses.
+ORDINARY = r"^([a-z]*([A-Z][a-z]{2,})*+|[A-Z]+|[0-9]{1,4}|[A-Za-z]*+[._-][A-Za-z._-]*+)$|^[$<{%\[(*/]|[(\[{]|://"
 
 
 def _any_of(words: list[str]) -> str:
-    return "(?i)(?<![a-z])(" + "|".join(re.escape(w) for w in words) + ")(?![a-z])"
+    """One of ``words``, alone or as a part of a name such as ``db_password`` or ``clientSecret``."""
+    hump = "(?<=[a-z])(?=[A-Z])"
+    return f"(?:(?<![A-Za-z])|{hump})(?i:" + "|".join(re.escape(w) for w in words) + f")(?:(?![A-Za-z])|{hump})"
+
+
+# Patterns of candidates; the first group is the value, which ends the match.
+GENERATED = rf"([A-Za-z0-9_+/.\-]{{{MIN_LENGTH},}}={{0,2}})"
+ASSIGNMENT = _any_of(CREDENTIAL_WORDS) + r"""[\w\-]{0,64}\\?["'\]]{0,2}\s*(?:=>|:=|[=:>])\s*"""
+# In quotes up to the closing one; otherwise up to the next assignment or closing tag, without final punctuation.
+VALUE = r"""\\?["'`]?((?<=")[^"]+(?=")|(?<=')[^']+(?=')|(?:(?![;,&]["']?[\w.\-]+["']?[=:]|</)\S)*[^\s"'`;,.)\]}>\\])"""
+ADDRESS = r"""(?:://[^\s/:@]*|(?<![\w.+/\-])[\w.+\-]+):([^\s/"<>]+)(?=@[\w\[])"""
 
 
 def finding_features(value: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:
@@ -57,6 +70,10 @@ def finding_features(value: Column, before: Column, after: Column, path: Column)
     length = F.length(value).cast("double")
     share = lambda count: count.cast("double") / length
     flag = lambda text, pattern: F.coalesce(text, F.lit("")).rlike(pattern).cast("double")
+    # What stands between a colon and an @ is a password, unless it is the name in a mail address.
+    in_address = flag(before, ":$") * flag(after, "^@")
+    mail = flag(before, "(?i)(mail|mailto|contact|from|to|cc):$")
+    sample = flag(path, _any_of(SAMPLE_PATH_WORDS))  # sample files name credentials that open nothing
     covered = F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
     return {
         "length": length,
@@ -65,12 +82,14 @@ def finding_features(value: Column, before: Column, after: Column, path: Column)
         "distinct": share(F.size(F.array_distinct(F.split(value, "")))),
         "dictionary": 1 - share(F.length(covered)),
         "separators": share(F.regexp_count(value, F.lit("[/._-]"))),
+        "symbols": share(F.regexp_count(value, F.lit("[^A-Za-z0-9/._-]"))),
+        "ordinary": flag(value, ORDINARY),
         "issued": flag(value, "^(" + "|".join(map(re.escape, ISSUED)) + ")"),
-        "credential_near": flag(before, _any_of(CREDENTIAL_WORDS)),
-        "lookalike_near": flag(before, _any_of(LOOKALIKE_WORDS)),
-        "assigned": flag(before, r"[=:]\s*[\"']?$"),
+        "credential_near": F.greatest(flag(before, _any_of(CREDENTIAL_WORDS)), in_address * (1 - mail)) * (1 - sample),
+        "lookalike_near": F.greatest(flag(before, _any_of(LOOKALIKE_WORDS)), in_address * mail),
+        "assigned": flag(before, r"[=:>]\s*[\"']?$"),
         "closed": flag(after, r"^[\"';,]"),
-        "sample_path": flag(path, _any_of(SAMPLE_PATH_WORDS)),
+        "sample_path": sample,
     }
 
 
@@ -93,6 +112,25 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> Da
     sample_path = lambda: pick(["tests/fixtures/keys", "docs/examples", "src/test/mock"])
     credential = lambda: prose() + pick(CREDENTIAL_WORDS) + sign()
     lookalike = lambda: prose() + pick(LOOKALIKE_WORDS) + pick([" ", *[sign()] * 2])
+    address = lambda: prose() + pick(["postgres", "https", "amqp", "mysql", "ftp"]) + "://" + pick(["admin", "app", "root", "user7"]) + ":"
+    login = lambda: prose() + pick(["admin", "root", "app", "deploy", "user7"]) + ":"
+    mail = lambda: prose() + pick(["mail", "email", "mailto", "contact", "from", "to", "cc"]) + ":"
+    syllables = lambda least, most: "".join(random.choices("ba ke lo mi nu ra so ti er st an ing".split(), k=random.randint(least, most)))
+    shuffled = lambda text: "".join(random.sample(text, len(text)))
+    password = lambda: pick([
+        lambda: pick(ascii_letters) + shuffled(pick(ascii_letters) + pick(digits) + mixed(random.randint(3, 11))) + pick(digits),
+        lambda: pick(ascii_letters) + shuffled(pick("@!$%:") + pick(digits) + draw(ascii_letters + digits + "@!$%:", random.randint(4, 24))) + pick(digits),
+        lambda: pick([str, str.title])(syllables(2, 4)) + draw(digits, random.randint(1, 4)) + pick(["", "!", "$"]),
+    ])()
+    letters = lambda: draw(ascii_letters, random.randint(16, 40))
+    names = lambda count: random.sample(DICTIONARY, count)
+    camel = lambda: "".join([syllables(1, 3), *map(str.title, names(3)), syllables(1, 3).title()])
+    code = lambda: pick([
+        lambda: "${" + "_".join(names(2)).upper() + "}", lambda: "<" + "-".join(names(2)) + ">", lambda: ".".join([syllables(1, 3), *names(2)]),
+        lambda: "_".join(names(2)), lambda: pick(names(1)) + "." + camel() + "()", lambda: "/" + "/".join([*names(2), syllables(1, 3)]),
+        lambda: "https://" + syllables(2, 4) + ".com/" + pick(names(1)), lambda: "*" * random.randint(3, 12),
+    ])()
+    plain = lambda: pick([lambda: pick([str, str.title])(syllables(1, 5)), lambda: pick(names(1)), lambda: draw(digits, random.randint(1, 4))])()
     # (is_secret, value, before, path), drawn equally often
     forms = [
         (1, issued, prose, path),
@@ -106,12 +144,26 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> Da
         (0, lambda: pick("-_/").join([*random.sample(DICTIONARY, 4), draw(digits, 2)]), credential, path),
         (0, lambda: draw(digits, pick([16, 19, 24])), lookalike, path),
         (0, lambda: "".join(random.sample(DICTIONARY, 6)).upper(), prose, path),
+        (1, password, credential, path),
+        (1, password, credential, path),
+        (0, password, credential, sample_path),
+        (0, letters, credential, sample_path),
+        (1, password, address, path),
+        (1, password, login, path),
+        (1, letters, credential, path),
+        (0, plain, credential, path),
+        (0, plain, credential, path),
+        (0, code, credential, path),
+        (0, camel, lambda: pick([prose, credential])(), path),
+        (0, lambda: syllables(2, 4) + pick(["", "." + syllables(2, 3), draw(digits, 2)]), mail, path),
     ]
     found = []
     for _ in range(rows):
         is_secret, value, before, where = pick(forms)
         context = before()
-        found.append((value(), context, '"' if context.endswith('"') else pick(["", "", ",", ";"]), where(), is_secret))
+        host = "@" + syllables(2, 4) + pick([".com", ".example:5432/main"])
+        after = '"' if context.endswith('"') else host if before in (address, login, mail) else pick(["", "", ",", ";"])
+        found.append((value(), context, after, where(), is_secret))
     return spark.createDataFrame(found, "value string, before string, after string, path string, is_secret int")
 
 
@@ -149,16 +201,29 @@ def findings_in(text: Column, path: Column, model: RandomForestClassificationMod
     ``word`` counts the white-space separated words before it.  A null text has none.
     """
     words = F.split(F.coalesce(F.ltrim(text), F.lit("")), SPACE)
-    generated = lambda word: (F.length(word) >= MIN_LENGTH) & word.rlike(rf"[0-9]|[A-Z_]{{{MIN_LENGTH},}}")
+    generated = lambda word: (F.length(word) >= MIN_LENGTH) & word.rlike(rf"[0-9]|[a-z][A-Z]|[A-Z_]{{{MIN_LENGTH},}}")
+    matches = lambda word, pattern: F.arrays_zip(*[
+        F.regexp_extract_all(word, F.lit(pattern), F.lit(group)).alias(name) for group, name in enumerate(("match", "value"))
+    ])
+
+    def values_in(word: Column, context: Column) -> Column:
+        none = F.filter(matches(word, GENERATED), lambda _: F.lit(False))
+        named = F.concat(
+            F.when(context.rlike(ASSIGNMENT + "$"), matches(word, "^" + VALUE)).otherwise(none),
+            matches(word, ASSIGNMENT + VALUE), matches(word, ADDRESS),
+        )
+        runs = F.when(generated(word), matches(word, GENERATED)).otherwise(none)
+        return let(named, lambda n: F.concat(n, F.filter(runs, lambda r: ~F.exists(n, lambda m: m["value"] == r["value"]))))
 
     def in_word(words: Column, at: Column) -> Column:
         word = F.get(words, at)
         near = F.least(at, F.lit(NEAR_WORDS))
         context = F.array_join(F.slice(words, at - near + 1, near), " ")
-        return F.transform(F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)), lambda value: F.struct(
-            at.alias("word"), value.alias("value"),
-            F.concat(context, F.lit(" "), F.left(word, F.position(value, word) - 1)).alias("before"),
-            F.substr(word, F.position(value, word) + F.length(value)).alias("after"),
+        end = lambda found: F.position(found["match"], word) + F.length(found["match"])
+        return F.transform(values_in(word, context), lambda found: F.struct(
+            at.alias("word"), found["value"].alias("value"),
+            F.concat(context, F.lit(" "), F.left(word, end(found) - F.length(found["value"]) - 1)).alias("before"),
+            F.substr(word, end(found)).alias("after"),
         ))
 
     def scored(found: Column) -> Column:
@@ -166,7 +231,10 @@ def findings_in(text: Column, path: Column, model: RandomForestClassificationMod
         score = let(F.struct(*[c.alias(n) for n, c in features.items()]), lambda f: forest_share(model, [f[n] for n in features]))
         return F.struct(found["word"].alias("word"), found["value"].alias("value"), score.alias("score"))
 
-    places = lambda words: F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda at: generated(F.get(words, at)))
+    assigned = lambda words, at: F.get(words, at).rlike("[=:>].") | F.coalesce(F.get(words, at - 1).rlike("[=:>]$"), F.lit(False))
+    places = lambda words: F.filter(
+        F.sequence(F.lit(0), F.size(words) - 1), lambda at: generated(F.get(words, at)) | assigned(words, at)
+    )
     candidates = let(words, lambda w: F.flatten(F.transform(places(w), lambda at: in_word(w, at))))
     return F.transform(candidates, scored)
 
@@ -196,7 +264,21 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame, findings: DataFrame | None = None, path_column: str = "source", threshold: float = THRESHOLD
 ) -> DataFrame:
-    """``docs`` with every credential in ``text`` replaced by a marker; all other columns and rows stay."""
+    """``docs`` with every credential in ``text`` replaced by a marker; all other columns and rows stay.
+
+    A credential is replaced wherever the text repeats it, a short one only where
+    it is not part of a longer word.
+    """
     model = train_forest(starter_findings(docs.sparkSession) if findings is None else findings)
     secrets = F.filter(findings_in(F.col("text"), F.col(path_column), model), lambda f: f["score"] > threshold)
-    return docs.withColumn("text", F.aggregate(secrets, F.col("text"), lambda text, f: F.replace(text, f["value"], F.lit(REDACTED))))
+    # The longest first, since a credential may contain another one.
+    ordered = F.sort_array(F.transform(secrets, lambda f: F.struct(F.length(f["value"]).alias("length"), f["value"].alias("value"))), asc=False)
+
+    def without(text: Column, found: Column) -> Column:
+        quoted = F.replace(found["value"], F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+        alone = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), quoted, F.lit(r"\E(?![A-Za-z0-9])"))
+        return F.when(found["length"] >= MIN_LENGTH, F.replace(text, found["value"], F.lit(REDACTED))).otherwise(
+            F.regexp_replace(text, alone, F.lit(REDACTED))
+        )
+
+    return docs.withColumn("text", F.aggregate(ordered, F.col("text"), without))
