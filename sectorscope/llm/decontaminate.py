@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorscope.llm.tables import numbered
+
 Q = 8
 MAX_EDITS = 0.1  # of a passage's characters
 BLOCK_CHARS = 4 << 20  # benchmark characters sent to the executors at once
@@ -195,6 +197,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_E
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; rows of a null ``doc_id`` are judged together."""
-    leaks = contaminated(docs, benchmark, max_edits).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("leaking")), "left_anti")
+    """``docs`` without the rows that contain a benchmark item; each row is judged by its own text, whatever its ``doc_id``."""
+    rows = numbered(docs, "numbered-documents")
+    texts = rows.select(F.col("number").alias("doc_id"), "row.text")
+    leaks = contaminated(texts, benchmark, max_edits).select(F.col("doc_id").alias("number")).distinct()
+    return rows.join(leaks, "number", "left_anti").select("row.*")

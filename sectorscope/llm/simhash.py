@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.components import component_labels
-from sectorscope.llm.tables import stored
+from sectorscope.llm.tables import numbered, stored
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -193,12 +193,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of every group of near duplicates: that of the smallest ``doc_id``.
 
-    Of several rows with that id any one stays; a group without any id keeps one row.
+    Of several rows with that id in one group any one stays; a group without any
+    id keeps one row.  Rows of different groups never replace each other, also
+    when they share an id or have none.
     """
-    found = near_duplicates(docs, shingle, max_bits)
-    leaders = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count()
-    single, repeated = leaders.where("count = 1"), leaders.where("count > 1")
-    same = docs["doc_id"].eqNullSafe(F.col("leader"))
-    lone = docs.join(single.select(F.col("doc_id").alias("leader")), same, "left_semi")
-    several = docs.join(repeated.select(F.col("doc_id").alias("leader")), same, "left_semi")
-    return lone.union(several.dropDuplicates(["doc_id"]))
+    rows = numbered(docs, "numbered-documents")
+    found = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle, max_bits)
+    ids = rows.select("number", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "number"))["number"]
+    leaders = found.withColumnRenamed("doc_id", "number").join(ids, "number").groupBy("component_id").agg(first.alias("number"))
+    return rows.join(leaders, "number", "left_semi").select("row.*")

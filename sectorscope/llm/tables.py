@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorscope.sources.tables import table_path, work_dir
 
@@ -20,3 +21,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = work_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, job: str) -> DataFrame:
+    """``df`` stored with a number of its own for every row: columns ``number`` and ``row``, the input row as a struct.
+
+    Ids may be null or repeated; the stored numbers tell such rows apart and stay
+    the same however often the table is read.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), job)

@@ -60,6 +60,14 @@ def test_short_items_match_whole_words_only(spark):
     assert {(r.doc_id, r.item_id, r.start) for r in found} == {(2, 1, 14), (4, 2, 0), (5, 3, 2), (6, 4, 1)}
 
 
+def test_only_leaking_rows_are_dropped_whatever_their_ids(spark):
+    item = "which river runs past the old mill at the edge of the valley"
+    rows = [(None, "clean words"), (None, f"so {item}"), (None, "other clean words"), (5, item), (5, "clean too"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontaminate.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[k] for k in (0, 2, 4, 5)}
+
+
 def test_band_holds_the_best_alignment():
     points = decontaminate.code_points
     assert decontaminate.banded_edits(points("abcdef"), points("zzabXcdef"), 2) == (1, 9)

@@ -64,6 +64,15 @@ def test_one_document_of_each_group_stays(near_copies):
     assert sorted([r.doc_id for r in kept.collect()], key=str) == sorted(groups, key=str)
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(3)
+    texts = [" ".join(invented_words(rng, 80)) for _ in range(8)]
+    ids = [None, None, None, None, 7, 7, 7, 8]
+    docs = spark.createDataFrame([*zip(ids, texts), (None, texts[0]), (7, texts[4]), (9, texts[1])], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted(zip([None, 9, *ids[2:]], texts), key=str)
+
+
 def test_pages_of_a_hot_shard_keep_every_link(spark):
     # One group that shares most bits, in more fingerprints than a page takes.
     rng = np.random.default_rng(1)
