@@ -16,13 +16,13 @@ import pyarrow as pa
 import regex
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.llm.tables import stored
 
 UNDETERMINED = "und"
-SAMPLE = 400  # documents of each language, on average, that the machines learn from
+SAMPLE = 400  # different texts of each language, at most, that the machines learn from
 BINS = 4096
 
 # Families by ISO 639-1 code; a language not listed here is a family of its own.
@@ -102,37 +102,48 @@ class LanguageModel(NamedTuple):
         return language, sure * also
 
 
+def drawn_texts(labelled: DataFrame, sample: int, seed: int) -> DataFrame:
+    """``lang`` and ``text`` of ``sample`` different texts of each language, or of all where there are fewer.
+
+    The texts with the lowest seeded hashes are drawn, so copies count once.
+    """
+    draws = labelled.select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    lowest = draws.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample)
+    last = {r["lang"]: r["last"] for r in lowest.groupBy("lang").agg(F.max("draw").alias("last")).collect()}  # a row per language
+    if not last:
+        return labelled.select("lang", "text").limit(0)
+    highest = F.element_at(F.create_map(*[F.lit(x) for pair in last.items() for x in pair]), F.col("lang"))
+    return draws.where(F.col("draw") <= highest).dropDuplicates(["lang", "draw"]).select("lang", "text")
+
+
 def train_languages(docs: DataFrame, sample: int = SAMPLE, seed: int = 11) -> LanguageModel | None:
-    """Learn from about ``sample`` labelled documents of each language (all, where there are fewer).
+    """Learn from ``sample`` different labelled texts of each language (all, where there are fewer).
 
     ``docs`` has ``text`` and ``lang``.  Rows without a label or a letter teach
     nothing; None if no row is left.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row per language
-    if not counts:
-        return None
-    rate = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))]), F.col("lang"))
-    drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) < rate * (1 << 20)
-    family = {lang: FAMILY_OF.get(lang, lang) for lang in counts}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0).to_pylist()
             vectors = [features(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([family[x] for x in langs], pa.string()), pa.array(vectors, pa.list_(pa.float64()))],
+                [batch.column(0), pa.array([FAMILY_OF.get(x, x) for x in langs], pa.string()), pa.array(vectors, pa.list_(pa.float64()))],
                 names=["lang", "family", "features"],
             )
 
     rows = stored(
-        labelled.where(drawn).select("lang", "text").mapInArrow(run, "lang string, family string, features array<double>"),
+        drawn_texts(labelled, sample, seed).mapInArrow(run, "lang string, family string, features array<double>"),
         "language-sample",
     )
     seen = {r["lang"] for r in rows.select("lang").distinct().collect()}
+    if not seen:
+        return None
     members: dict[str, list[str]] = {}
     for lang in sorted(seen):
-        members.setdefault(family[lang], []).append(lang)
+        members.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
     return LanguageModel(
         train_machines(rows, "family", sorted(members)),
         {name: train_machines(rows, "lang", langs) for name, langs in members.items()},

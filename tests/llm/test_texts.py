@@ -48,6 +48,15 @@ def test_languages_of_held_out_documents(spark):
     assert language.identify_languages(docs.where("false"), F.lit(False)).count() == 0
 
 
+def test_languages_learn_from_different_texts(spark):
+    texts = ["one text"] * 300 + ["ein Text"] * 200 + ["noch einer"] * 200 + [f"texte {k}" for k in range(90)]
+    docs = documents(spark, texts, ["en"] * 300 + ["de"] * 400 + ["fr"] * 90).repartition(3)
+    for seed in range(3):
+        drawn = [(r.lang, r.text) for r in language.drawn_texts(docs, 5, seed).collect()]
+        assert len(set(drawn)) == len(drawn)
+        assert collections.Counter(lang for lang, _ in drawn) == {"en": 1, "de": 2, "fr": 5}
+
+
 def test_transducer_counts_like_the_tokenizer():
     rng = random.Random(1)
     texts = ["", "it's 'rx 'r 'll", "a  b\n\n c ", "<|endoftext|>a<|endoftext|>", "日本語　x   y", "!!!'s ''s", "a" * 5000, " " * 700 + "b"]
