@@ -51,8 +51,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document after the corpus is written as 24 shuffled shards."""
-    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
-    return sharding.write_shards(docs, SHARDS).select(
+    return sharding.write_shards(read_corpus(spark, folder, "documents"), SHARDS).select(
         "row.doc_id", "size", F.crc32(F.coalesce("row.text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot", "grown_shard",
     )

@@ -1,4 +1,6 @@
-from sectorscope.llm import sharding
+import os
+
+from sectorscope.llm import jobs, sharding
 from tests.llm.rows import documents, with_odd_rows
 
 
@@ -22,5 +24,13 @@ def test_order_is_shuffled_and_repeatable(spark):
     assert first == order() and first != sorted(first)
 
 
+def test_job_writes_whole_documents(spark, odd, monkeypatch):
+    written, write_shards = [], sharding.write_shards
+    monkeypatch.setattr(sharding, "write_shards", lambda docs, shards: written.append(docs.columns) or write_shards(docs, shards))
+    docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
+    assert jobs.shuffled_shards(spark, odd).count() == docs.count()
+    assert written == [docs.columns]
+
+
 def test_empty_table(spark):
     assert sharding.write_shards(documents(spark, []), 3).count() == 0
