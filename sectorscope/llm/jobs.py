@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.llm import decontaminate, kneser_ney, language, packing, quality, secret_scan, sharding, simhash, token_counts, warc
+from sectorscope.llm import decontaminate, kneser_ney, language, licenses, packing, quality, secret_scan, sharding, simhash, token_counts, warc
 from sectorscope.llm.tables import read_corpus, stored
 from sectorscope.sources.tables import work_dir
 
@@ -84,3 +84,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learned from six sevenths of them."""
     return kneser_ney.score_texts(read_corpus(spark, folder, "documents"), remainder_of_id(7) == 2)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses named or quoted in every document, with the places of the phrases that name one."""
+    found = licenses.find_licenses(read_corpus(spark, folder, "documents"))
+    named, quoted = F.col("phrases.label"), F.col("blocks.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0))).alias("score"),
+    )
