@@ -3,7 +3,8 @@
 A passage of m characters that occurs with at most k edits shares at least
 m - q + 1 - k*q of its q-grams with the text, all within k diagonals of each
 other.  Shared q-grams are counted in overlapping diagonal bands; only bands
-that reach the bound are aligned.
+that reach the bound are aligned.  Short passages have shorter q-grams, so that
+the bound stays above zero.
 """
 
 from __future__ import annotations
@@ -40,12 +41,18 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
-def qgrams(points: np.ndarray) -> np.ndarray:
-    """Every window of eight characters as one integer; characters fold to a byte, which alignment makes good."""
-    if len(points) < Q:
+def qgram_length(item: int, max_edits: float) -> int:
+    """The longest q-grams of which an item of so many characters keeps at least one after any allowed edits."""
+    return min(Q, item // (int(max_edits * item) + 1))
+
+
+def qgrams(points: np.ndarray, q: int) -> np.ndarray:
+    """Every window of ``q`` characters as one integer; characters fold to a byte, which alignment makes good."""
+    if len(points) < q:
         return np.zeros(0, np.uint64)
-    folded = (points ^ (points >> 8) ^ (points >> 16)).astype(np.uint8)
-    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(folded, Q)).view("<u8").ravel()
+    folded = np.append((points ^ (points >> 8) ^ (points >> 16)).astype(np.uint8), np.zeros(Q - q, np.uint8))
+    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(folded, Q)).view("<u8").ravel()
+    return windows & np.uint64((1 << 8 * q) - 1)
 
 
 def slot_of(grams: np.ndarray) -> np.ndarray:
@@ -63,11 +70,12 @@ class Passages(NamedTuple):
     item: np.ndarray
     place: np.ndarray
     present: np.ndarray
+    q: int
 
 
-def index_passages(items: list[tuple[int, str]]) -> Passages:
+def index_passages(items: list[tuple[int, str]], q: int = Q) -> Passages:
     points = [code_points(text) for _, text in items]
-    grams = [qgrams(p) for p in points]
+    grams = [qgrams(p, q) for p in points]
     every = np.concatenate([*grams, np.zeros(0, np.uint64)])
     order = np.argsort(every, kind="stable")
     item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
@@ -75,7 +83,7 @@ def index_passages(items: list[tuple[int, str]]) -> Passages:
     present = np.zeros(1 << FILTER_BITS, bool)
     present[slot_of(every)] = True
     lengths = np.array([len(p) for p in points], np.int64)
-    return Passages([i for i, _ in items], points, lengths, int(lengths.max(initial=0)), every[order], item[order], place[order], present)
+    return Passages([i for i, _ in items], points, lengths, int(lengths.max(initial=0)), every[order], item[order], place[order], present, q)
 
 
 def banded_edits(passage: np.ndarray, text: np.ndarray, edits: int) -> tuple[int, int]:
@@ -101,7 +109,7 @@ def banded_edits(passage: np.ndarray, text: np.ndarray, edits: int) -> tuple[int
 def passages_in(text: str, index: Passages, max_edits: float) -> Iterator[tuple[int, int, int]]:
     """(item's position, start, edits) of each benchmark item found in a normalized text, once per item."""
     points = code_points(text)
-    grams = qgrams(points)
+    grams = qgrams(points, index.q)
     at = np.flatnonzero(index.present[slot_of(grams)])
     first = np.searchsorted(index.grams, grams[at], "left")
     at, first = (x[index.grams[np.minimum(first, len(index.grams) - 1)] == grams[at]] for x in (at, first))
@@ -120,7 +128,7 @@ def passages_in(text: str, index: Passages, max_edits: float) -> Iterator[tuple[
     # Bands of 2 * edits diagonals that start at each shared q-gram.
     lengths = index.lengths[item]
     edits = (max_edits * lengths).astype(np.int64)
-    need = np.maximum(1, lengths - Q + 1 - edits * Q)
+    need = np.maximum(1, lengths - index.q + 1 - edits * index.q)
     shared = np.searchsorted(axis, axis + 2 * edits, "right") - np.arange(len(axis))
     tried, best = (-1, 0), {}
     for start in np.flatnonzero(shared >= need).tolist():
@@ -150,16 +158,19 @@ def whole_words(item: str) -> regex.Pattern:
 
 def _search(items: list[tuple[int, str]], max_edits: float):
     short = [(n, text) for n, text in items if len(text) < Q]
-    long = [(n, text) for n, text in items if len(text) >= Q]
+    long: dict[int, list[tuple[int, str]]] = {}
+    for n, text in items:
+        if len(text) >= Q:
+            long.setdefault(qgram_length(len(text), max_edits), []).append((n, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = index_passages(long)
+        indexes = [index_passages(own, q) for q, own in long.items()]
         patterns = [(n, item, whole_words(item)) for n, item in short]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 text = normalized(text)
-                rows += [(doc_id, index.ids[n], start, edits) for n, start, edits in passages_in(text, index, max_edits)]
+                rows += [(doc_id, index.ids[n], start, edits) for index in indexes for n, start, edits in passages_in(text, index, max_edits)]
                 places = ((n, pattern.search(text)) for n, item, pattern in patterns if item in text)
                 rows += [(doc_id, n, place.start(), 0) for n, place in places if place]
             if rows:

@@ -43,6 +43,23 @@ def test_passages_match_a_full_alignment(spark):
     assert kept == ({*range(len(texts)), None, 900, 901} - {k for k, _ in want})
 
 
+def test_short_items_are_found_after_every_allowed_edit():
+    rng = random.Random(4)
+    for _ in range(1500):
+        item = decontaminate.normalized("".join(rng.choices("abcdefgh ", k=rng.randint(12, 45))))[:40]
+        if len(item) < decontaminate.Q:
+            continue
+        edits = int(0.1 * len(item))
+        passage = list(item)
+        for _ in range(edits):
+            at = rng.randrange(len(passage))
+            passage[at : at + rng.choice([0, 1])] = rng.choice(["", "x", "y"])
+        text = decontaminate.normalized(" ".join([*invented_words(rng, rng.randint(0, 6)), "".join(passage), *invented_words(rng, 4)]))
+        index = decontaminate.index_passages([(1, item)], decontaminate.qgram_length(len(item), 0.1))
+        found = bool(list(decontaminate.passages_in(text, index, 0.1)))
+        assert found == (edits_within(item, text) <= edits)
+
+
 def test_passages_at_the_start_of_a_text_may_lack_characters(spark):
     item = "seven grey herons waited beside the frozen canal until the morning ferry came back from town"
     words = item.split()
