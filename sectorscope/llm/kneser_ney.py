@@ -138,7 +138,7 @@ def _write_bucket(folder: str, width: int, judged: int):
         keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), "<u8")
         counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<f4").reshape(-1, width)
         keys, counts = _summed(keys, counts)
-        counts = np.rint(counts).astype("<u4")
+        counts = np.rint(counts).astype("<u8")
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
         name = uuid.uuid4().hex  # a retried task writes a new file; the table of files names the right one
@@ -172,7 +172,7 @@ class SortedCounts(NamedTuple):
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The counts of each key, zeros for an absent one."""
         order = np.argsort(keys)
-        asked, found = keys[order], np.zeros((len(keys), self.width), np.uint32)
+        asked, found = keys[order], np.zeros((len(keys), self.width), np.uint64)
         cuts = np.searchsorted(bucket_of(asked, self.buckets), np.arange(self.buckets + 1))
         for bucket, name, size in self.files:
             some = asked[cuts[bucket] : cuts[bucket + 1]]
@@ -205,7 +205,7 @@ def _mapped(folder: str, name: str, size: int, width: int) -> tuple[np.ndarray,
                 copy.write(block)
             copy.flush()
             data = np.memmap(copy, np.uint8, "r")
-    return data[: 8 * size].view("<u8"), data[8 * size :].view("<u4").reshape(size, width)
+    return data[: 8 * size].view("<u8"), data[8 * size :].view("<u8").reshape(size, width)
 
 
 def _counted(texts: DataFrame, name: str, counted: Callable, buckets: int, width: int, judged: int) -> SortedCounts:

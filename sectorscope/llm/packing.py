@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.tables import stored
-from sectorscope.llm.tokenizer import load_encoding, vocabulary_path
+from sectorscope.llm.tokenizer import load_encoding, token_ids, vocabulary_path
 
 CAPACITY = 2048
 SLACK = 8  # a bin with at most this many free places counts as full
@@ -70,7 +70,7 @@ def _pack_partition(vocabulary: str, capacity: int, end_id: int):
         ids_of, columns = [], [[] for _ in range(4)]
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(encoding, text or ""), end_id).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     ids_of.append(doc_id)
                     crc = zlib.crc32(ids[start : start + length].tobytes())

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorscope.llm.tokenizer import SPLIT, load_encoding, vocabulary_path
+from sectorscope.llm.tokenizer import SPLIT, load_encoding, ordinary_ids, vocabulary_path
 
 MAX_TOKENS = 1024
 MAX_STATES = 1 << 17  # 67 MB of transitions in each Python worker
@@ -48,7 +48,7 @@ class TokenCounter:
         self.numbers = {state: k for k, state in enumerate(self.states)}
 
     def length(self, text: str) -> int:
-        return len(self.encoding.encode_ordinary(text))
+        return len(ordinary_ids(self.encoding, text))
 
     def shortened(self, piece: str) -> str:
         """The end of a word that decides how it may go on: one settled token and all after it.

@@ -5,7 +5,9 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 
+import numpy as np
 import tiktoken
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -13,6 +15,10 @@ VOCABULARY = "byte_bpe_50k.json"
 # The published split pattern of the 50k byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of white space that the split pattern would have to step through one by one.
+LONG_BLANK = 100_000
+_LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANK)
+
 
 def vocabulary_path(path: str | None = None) -> str:
     """``path``, or the 50k byte-level vocabulary of the folder in TOKENIZER_DIR."""
@@ -47,3 +53,32 @@ def load_encoding(path: str) -> tiktoken.Encoding:
         if token not in special
     }
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def ordinary_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of ``text``, in which special strings are plain characters.
+
+    The split pattern takes a run of white space as one piece, but for the last
+    blank before another character.  Matching a run of over a million fails, so
+    long ones are cut out in the same way first.
+    """
+    if len(text) < LONG_BLANK:
+        return encoding.encode_ordinary(text)
+    ids, at = [], 0
+    for run in _LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of ``text``; a special string inside it becomes its special id."""
+    if len(text) < LONG_BLANK:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    names = sorted(encoding.special_tokens_set, key=len, reverse=True)
+    parts = re.split("(" + "|".join(map(re.escape, names)) + ")", text) if names else [text]
+    return np.concatenate(
+        [[encoding.encode_single_token(part)] if k % 2 else ordinary_ids(encoding, part) for k, part in enumerate(parts)]
+    ).astype(np.uint32)

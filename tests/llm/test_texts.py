@@ -7,11 +7,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sectorscope.llm import kneser_ney, language, token_counts, warc
-from sectorscope.llm.tokenizer import vocabulary_path
+from sectorscope.llm.tokenizer import load_encoding, token_ids, vocabulary_path
 from tests.llm.rows import documents, invented_words, with_odd_rows
 
 
@@ -67,11 +68,27 @@ def test_transducer_counts_like_the_tokenizer():
         assert token_counts.TokenCounter(vocabulary_path(), states).counts(texts).tolist() == want
 
 
+def test_runs_of_millions_of_blanks():
+    tokenizer, encoding = Tokenizer.from_file(vocabulary_path()), load_encoding(vocabulary_path())
+    texts = [" " * 5_000_000, "a" + "\n" * 5_000_000 + "b", "a" + " " * 1_200_000 + "b <|endoftext|>", "x" + " \n" * 100_000 + "\x1f " + " " * 100_000 + "<|endoftext|>"]
+    want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [token_ids(encoding, text).tolist() for text in texts] == want
+    assert token_counts.TokenCounter(vocabulary_path()).counts(texts).tolist() == [len(ids) for ids in want]
+
+
 def test_token_counts_of_odd_rows(spark):
     rows = token_counts.count_tokens(with_odd_rows(spark, documents(spark, ["two words", "x " * 2000])), max_tokens=3).collect()
     assert {(r.doc_id, r.n_bytes, r.over_limit) for r in rows} >= {(0, 9, False), (1, 4000, True), (900, 0, False), (901, 0, False)}
 
 
+def test_counts_beyond_32_bits(tmp_path):
+    part = np.array([4_000_000], "<f4").tobytes()
+    rows = pa.table({"bucket": pa.array([0] * 2000, pa.int32()), "keys": [np.array([7], "<u8").tobytes()] * 2000, "counts": [part] * 2000})
+    file = kneser_ney._write_bucket(f"file://{tmp_path}", 1, 0)(rows).to_pylist()[0]
+    table = kneser_ney.SortedCounts(f"file://{tmp_path}", 1, 1, ((0, file["file"], 1),), 1, file["total"], tuple(file["often"]))
+    assert file["total"] == 8_000_000_000 and table.get(np.array([7, 8], np.uint64)).tolist() == [[8_000_000_000], [0]]
+
+
 def test_scores_match_a_plain_kneser_ney_model(spark):
     rng = random.Random(9)
     texts = [" ".join(rng.choices(["a", "B", "c", "dd", "e", *invented_words(rng, 3)], k=rng.randint(0, 40))) for _ in range(120)]
