@@ -32,7 +32,9 @@ from sectorscope.operators import runs as RN
 from sectorscope.operators import sectors as S
 from sectorscope.operators import signals as SG
 from sectorscope.operators import universe as U
+from sectorscope.plans import batch_refresh as BR
 from sectorscope.plans import daily_batch as DB
+from sectorscope.plans import fact_refresh as FR
 from sectorscope.plans import marts as MT
 from sectorscope.plans import rolling as RL
 from sectorscope.plans import study as ST
@@ -46,6 +48,7 @@ from sectorscope.streaming import live as SL
 from sectorscope.streaming import quotes as SQ
 
 DEFAULT_AS_OF = "2025-01-01"
+SINGLE_DAYS = 2  # landing days that the refresh jobs take in one by one, after all earlier ones together
 
 
 # ---------------------------------------------------------------- universe
@@ -644,3 +647,27 @@ def daily_batch_run(
 ) -> DataFrame:
     """The weekday batch for ``run_date``; returns one report row per written output."""
     return DB.run_daily_batch(spark, Tables(spark, folder), run_date, _out(spark, out, "daily_batch_run"))
+
+
+def fact_daily_refresh(spark: SparkSession, folder: str, run_date: str = "2024-12-31", out: str | None = None) -> DataFrame:
+    """Bring the fact table up to what landed by ``run_date``: the backlog in one run, then a run for each day."""
+    t, table = Tables(spark, folder), _out(spark, out, "fact_daily_refresh")
+    for day in INC.landing_days(t.stock_prices, run_date)[-SINGLE_DAYS - 1 :]:
+        FR.refresh_facts(t.stock_prices, table, day)
+    return FR.read_facts(spark, table, U.dim_sectors(t.sector_map))
+
+
+def daily_batch_refresh(spark: SparkSession, folder: str, run_date: str | None = None, out: str | None = None) -> DataFrame:
+    """Take in all landings up to ``run_date`` at the cost of what is new, and report the state after every landing day.
+
+    Facts, sector metrics, alerts and the quarantine of rejected bars are written
+    beside the report.
+    """
+    t, base = Tables(spark, folder), _out(spark, out, "daily_batch_refresh")
+    table = os.path.join(base, "state")
+    days = INC.landing_days(t.stock_prices, run_date)
+    for day in days[-SINGLE_DAYS - 1 :]:
+        BR.take_in(t.stock_prices, t.sector_map, table, day)
+    if days:
+        BR.publish(spark, U.sector_universe(t.sector_map), table, base)
+    return BR.read_report(spark, table)

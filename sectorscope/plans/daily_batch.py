@@ -4,7 +4,7 @@ Steps, in order: ingest the bars that landed on the run date into the staged
 table (incremental, idempotent), validate that day's raw bars, stage them as a
 typed view, rebuild the daily fact table, refresh the three sector marts,
 run the quality tests, compute the ingestion metrics and raise alerts.
-Every output is a table replaced in place, so a rerun of the same run date
+Every output is a table whose new content counts once it is complete, so a rerun of the same run date
 leaves the same state.  The result is a report: one row per output with the
 number of rows it holds, read from the written tables.
 
@@ -46,15 +46,13 @@ def run_daily_batch(spark: SparkSession, tables: Tables, run_date, out: str) ->
         ("schema_validation", quality.schema_validation(landed)),
         ("check_not_null", quality.check_not_null(landed)),
     ):
-        outputs[name] = os.path.join(out, name)
-        marts.write_table(df, outputs[name])
+        outputs[name] = marts.write_version(df, os.path.join(out, name))
 
     # 3-4. stage and rebuild the fact table.
     staged = marts.stage_view(spark, raw)
     dim = universe.dim_sectors(sector_map)
-    outputs["fact_daily_performance"] = os.path.join(out, "fact_daily_performance")
     facts = marts.fact_daily_performance(staged, dim).sortWithinPartitions("price_date")
-    marts.write_table(facts, outputs["fact_daily_performance"])
+    outputs["fact_daily_performance"] = marts.write_version(facts, os.path.join(out, "fact_daily_performance"))
 
     # 5. sector marts for the year before the run date.
     members = universe.sector_universe(sector_map)
@@ -67,8 +65,7 @@ def run_daily_batch(spark: SparkSession, tables: Tables, run_date, out: str) ->
         ("mart_risk_metrics", marts.mart_risk_metrics(metrics, daily, mkt)),
         ("mart_trading_signals", marts.mart_trading_signals(daily)),
     ):
-        outputs[name] = os.path.join(out, name)
-        marts.write_table(df, outputs[name])
+        outputs[name] = marts.write_version(df, os.path.join(out, name))
 
     # 6-8. quality tests, ingestion metrics and alerts.
     usage = quality.window_usage(raw, symbols, as_of)
@@ -78,8 +75,7 @@ def run_daily_batch(spark: SparkSession, tables: Tables, run_date, out: str) ->
         ("ingestion_metrics", quality.ingestion_metrics(status, usage)),
         ("quality_alerts", quality.quality_alerts(counts)),
     ):
-        outputs[name] = os.path.join(out, name)
-        marts.write_table(df, outputs[name])
+        outputs[name] = marts.write_version(df, os.path.join(out, name))
 
     report = None
     for name, path in outputs.items():

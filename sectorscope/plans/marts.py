@@ -2,7 +2,7 @@
 
 Facts are built per symbol over all staged days; marts join sector-level
 tables (one row per sector), so their joins are tiny whatever the bar count.
-Writers replace the previous table and return it read back.
+A written table replaces the previous one once it is complete.
 """
 
 from __future__ import annotations
@@ -15,14 +15,31 @@ from sectorscope.operators import findings, market, periods, risk, signals
 from sectorscope.operators.bars import STG_STOCK_PRICES_SQL, TIE_ORDER_SQL, pick_staged, stg_stock_prices
 from sectorscope.operators.sectors import SECTOR_METRICS_SQL
 from sectorscope.operators.universe import DIM_SECTORS_SQL
+from sectorscope.sources.kept_runs import KeptRuns
 
 VOLATILITY_ROWS = 30
 
 
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the new content of the table at ``path`` and return the folder of its files.
+
+    Earlier contents stay beside it, and :func:`read_table` gives the last one that
+    was written to its end.
+    """
+    table = KeptRuns(df.sparkSession, path)
+    table.write("rows", df)
+    table.complete()
+    return table.path("rows")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the written table read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    """Write ``df`` as the new content of the table at ``path`` and return it read back."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, path))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a table written by :func:`write_version`."""
+    return KeptRuns(spark, path).latest("rows")
 
 
 def _price_return(p: str):

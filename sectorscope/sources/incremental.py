@@ -84,6 +84,12 @@ def load_landing_days(raw: DataFrame, table: str, first_day, last_day=None) -> N
     complete_days(fresh, table, "price_date", run)
 
 
+def landing_days(raw: DataFrame, last_day=None) -> list[dt.date]:
+    """The UTC landing days in ``raw`` up to ``last_day``, in order; their number is bounded by the calendar."""
+    days = raw.select(utc_day("created_at").alias("day")).distinct().collect()
+    return sorted(row.day for row in days if last_day is None or row.day <= dt.date.fromisoformat(str(last_day)))
+
+
 def landing_day_range(raw: DataFrame) -> tuple[dt.date, dt.date] | None:
     """First and last UTC landing day present in ``raw`` (one small aggregate)."""
     row = raw.agg(F.min(utc_day("created_at")).alias("a"), F.max(utc_day("created_at")).alias("b")).first()
