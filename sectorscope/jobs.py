@@ -564,7 +564,7 @@ def stream_ingest_bars(spark: SparkSession, folder: str, out: str | None = None)
     table = os.path.join(base, "table")
     stream = SB.staged_bar_stream(spark, Tables(spark, folder).stream_path("stock_prices"))
     SB.start_bar_ingest(stream, table, os.path.join(base, "checkpoint")).awaitTermination()
-    return spark.read.schema(stream.schema).parquet(table)
+    return SB.read_bars(spark, table)
 
 
 def quote_bar_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

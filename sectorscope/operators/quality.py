@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorscope.functions.columns import as_date, in_window, normalize_symbol, parse_day, to_price, usable_bar
+from sectorscope.functions.columns import PRIMARY_FEED, as_date, in_window, normalize_symbol, parse_day, to_price, usable_bar
 from sectorscope.operators.bars import CLEAN_BARS_SQL as CLEAN_BARS_SQL_REF
 from sectorscope.operators.bars import RAW_COLUMNS, clean_bars, window_bounds, with_day
 from sectorscope.operators.features import daily_returns
+from sectorscope.sources.tables import checkpoint_root
 
 PRICE_FIELDS = ["open_price", "high_price", "low_price", "close_price", "adjusted_close"]
 REQUIRED_COLUMNS = ["symbol", "date", "close_price", "volume", "created_at", "source"]
@@ -74,10 +75,17 @@ def check_not_null(raw: DataFrame, columns: list[str] = REQUIRED_COLUMNS) -> Dat
 
 
 def check_unique(raw: DataFrame) -> DataFrame:
-    """Raw keys (symbol, date text, source) delivered more than once, with row and distinct-row counts."""
-    copies = raw.groupBy(*RAW_COLUMNS).count()
+    """Raw keys (symbol, date text, source) delivered more than once, with row and distinct-row counts.
+
+    The other columns only travel as a 128-bit fingerprint, in which NULLs count
+    by their place.
+    """
+    key = ["symbol", "date", "source"]
+    others = [F.col(c) + F.lit(0.0) if c in PRICE_FIELDS else F.col(c) for c in RAW_COLUMNS if c not in key]
+    nulls = [c.isNull() for c in others]
+    copies = raw.groupBy(*key, F.xxhash64(*others, *nulls).alias("a"), F.xxhash64(*nulls, *others).alias("b")).count()
     return (
-        copies.groupBy("symbol", "date", "source")
+        copies.groupBy(*key)
         .agg(F.sum("count").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         .where(F.col("n_rows") > 1)
     )
@@ -135,13 +143,13 @@ def missing_data(raw: DataFrame, universe: DataFrame, as_of, limit: float = MISS
     period; its size enters as a scalar subquery.
     """
     start, end = window_bounds(as_of)
-    days = (
-        raw.where((F.col("date") >= start) & (F.col("date") < end))
-        .transform(with_day)
-        .where(in_window("price_date", as_date(as_of)) & usable_bar())
-        .select("symbol", "price_date")
-        .distinct()
-    )
+    rows = raw.where((F.col("date") >= start) & (F.col("date") < end)).transform(with_day).where(usable_bar())
+    return missing_days(rows.select("symbol", "price_date").distinct(), universe, as_of, limit)
+
+
+def missing_days(usable_days: DataFrame, universe: DataFrame, as_of, limit: float = MISSING_SHARE_LIMIT) -> DataFrame:
+    """:func:`missing_data` from the distinct (symbol, price_date) pairs with a usable bar."""
+    days = usable_days.where(in_window("price_date", as_date(as_of)))
     calendar = days.select("price_date").distinct().agg(F.count(F.lit(1))).scalar()
     per_symbol = days.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_days"))
     joined = universe.select("symbol").join(per_symbol, "symbol", "left")
@@ -154,9 +162,13 @@ def missing_data(raw: DataFrame, universe: DataFrame, as_of, limit: float = MISS
 
 def data_freshness(raw: DataFrame, as_of, stale_after: int = STALE_AFTER_DAYS) -> DataFrame:
     """Days since each symbol's last usable bar before ``as_of``; stale above ``stale_after`` or never."""
-    end = as_date(as_of)
-    rows = with_day(raw)
-    fresh = F.col("price_date").isNotNull() & usable_bar() & (F.col("price_date") < end)
+    return freshness_of(with_day(raw).select("symbol", "price_date", usable_bar().alias("usable")), as_of, stale_after)
+
+
+def freshness_of(days: DataFrame, as_of, stale_after: int = STALE_AFTER_DAYS) -> DataFrame:
+    """:func:`data_freshness` from (symbol, price_date, usable) rows."""
+    end, rows = as_date(as_of), days
+    fresh = F.col("price_date").isNotNull() & F.col("usable") & (F.col("price_date") < end)
     last = rows.groupBy("symbol").agg(F.max(F.when(fresh, F.col("price_date"))).alias("last_day"))
     age = F.datediff(end, F.col("last_day"))
     return last.select(
@@ -173,7 +185,12 @@ def anomaly_detection(raw: DataFrame, lookback: int = ANOMALY_LOOKBACK, z_limit:
     Runs over the whole history; each symbol's window holds at most one row
     per calendar day.
     """
-    bars = daily_returns(clean_bars(raw))
+    return anomalous_returns(clean_bars(raw), lookback, z_limit)
+
+
+def anomalous_returns(clean: DataFrame, lookback: int = ANOMALY_LOOKBACK, z_limit: float = ANOMALY_Z) -> DataFrame:
+    """:func:`anomaly_detection` from one close per symbol and day."""
+    bars = daily_returns(clean)
     w = Window.partitionBy("symbol").orderBy("price_date").rowsBetween(-lookback, -1)
     r = F.col("daily_return")
     full = F.count(r).over(w) == lookback
@@ -195,30 +212,42 @@ def quality_alerts(counts: DataFrame) -> DataFrame:
     )
 
 
+def symbol_days(raw: DataFrame) -> DataFrame:
+    """One row per symbol and date text: the parsed day, whether a bar is usable, and the close of the best one."""
+    choice = F.struct((F.col("source") == PRIMARY_FEED).alias("primary"), "created_at", "close_price")
+    days = raw.groupBy("symbol", "date").agg(F.max(F.when(usable_bar(), choice)).alias("best"))
+    return with_day(days).select("symbol", "price_date", F.col("best").isNotNull().alias("usable"), F.col("best.close_price").alias("close_price"))
+
+
 def check_counts(
     raw: DataFrame, sector_map: DataFrame, universe: DataFrame, as_of
 ) -> DataFrame:
-    """(check_name, severity, n_failures) for every check, one row each."""
+    """(check_name, severity, n_failures) for every check, one row each.
+
+    The raw bars are read three times: for the column checks, for the keys, and for
+    a stored summary per symbol and day that the other checks share.
+    """
     def one(df: DataFrame, name: str, severity: str, value) -> DataFrame:
         return df.agg(F.coalesce(value, F.lit(0)).cast("bigint").alias("n_failures")).select(
             F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), "n_failures"
         )
 
-    start, end = window_bounds(as_of)
-    anomalies = anomaly_detection(raw).where(
-        (F.col("price_date") >= as_date(start)) & (F.col("price_date") < as_date(end))
+    checkpoint_root(raw.sparkSession)
+    days = symbol_days(raw).checkpoint()
+    usable = days.where(F.col("usable") & F.col("price_date").isNotNull())
+    anomalies = anomalous_returns(usable.select("symbol", "price_date", "close_price")).where(in_window("price_date", as_date(as_of)))
+    required_null = (F.col("problem") == "null") & F.col("column_name").isin(REQUIRED_COLUMNS)
+    columns = schema_validation(raw).select(
+        F.when(F.col("problem") == "cast_failure", "schema_validation").when(required_null, "check_not_null").alias("check_name"),
+        F.lit("ERROR").alias("severity"),
+        "n_rows",
     )
-    # The NULL counts of the required columns are part of the schema validation's
-    # single pass over the raw table, so both checks share one scan.
-    validation = schema_validation(raw)
-    required_nulls = validation.where((F.col("problem") == "null") & F.col("column_name").isin(REQUIRED_COLUMNS))
     parts = [
-        one(validation.where(F.col("problem") == "cast_failure"), "schema_validation", "ERROR", F.sum("n_rows")),
-        one(required_nulls, "check_not_null", "ERROR", F.sum("n_rows")),
+        columns.where(F.col("check_name").isNotNull()).groupBy("check_name", "severity").agg(F.sum("n_rows").alias("n_failures")),
         one(check_unique(raw), "check_unique", "ERROR", F.count(F.lit(1))),
-        one(check_relationships(raw, sector_map), "check_relationships", "WARNING", F.count(F.lit(1))),
-        one(missing_data(raw, universe, as_of), "missing_data", "WARNING", F.count_if("flagged")),
-        one(data_freshness(raw, as_of), "data_freshness", "WARNING", F.count_if("stale")),
+        one(check_relationships(days, sector_map), "check_relationships", "WARNING", F.count(F.lit(1))),
+        one(missing_days(usable, universe, as_of), "missing_data", "WARNING", F.count_if("flagged")),
+        one(freshness_of(days, as_of), "data_freshness", "WARNING", F.count_if("stale")),
         one(anomalies, "anomaly_detection", "INFO", F.count(F.lit(1))),
     ]
     out = parts[0]

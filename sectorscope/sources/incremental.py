@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from sectorscope.functions.columns import utc_day
 from sectorscope.operators.bars import landing_bars
-from sectorscope.sources.day_runs import complete_days, create_table, read_days, write_days
+from sectorscope.sources.day_runs import days_of, merge_days, read_days
 from sectorscope.sources.tables import checkpoint_root
 
 KEY = ["symbol", "price_date", "source"]
@@ -76,12 +76,12 @@ def load_landing_days(raw: DataFrame, table: str, first_day, last_day=None) -> N
     """Merge the rows landed on ``first_day`` .. ``last_day`` (UTC days of ``created_at``) into ``table``."""
     spark = raw.sparkSession
     checkpoint_root(spark)
-    create_table(spark, table, "price_date")
     # Checkpointed once: the touched days and the merge read it without rescanning the raw bars.
     fresh = _latest(landing_bars(landed_rows(raw, first_day, last_day))).checkpoint()
-    kept = read_days(spark, table, STAGED_TABLE, "price_date", touched=fresh).select(*COLUMNS)
-    run = write_days(_latest(kept.unionByName(fresh)), table, "price_date")
-    complete_days(fresh, table, "price_date", run)
+    touched = days_of(fresh, "price_date")
+    if touched:
+        kept = read_days(spark, table, STAGED_TABLE, "price_date", touched).select(*COLUMNS)
+        merge_days(_latest(kept.unionByName(fresh)), table, "price_date", touched)
 
 
 def landing_days(raw: DataFrame, last_day=None) -> list[dt.date]:

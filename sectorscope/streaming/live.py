@@ -9,6 +9,8 @@ from that table, each against the symbol's previous close.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sectorscope.functions.columns import usable_close
 from sectorscope.operators.bars import MULTI_SOURCE_MERGE_SQL
 from sectorscope.operators.universe import SECTOR_UNIVERSE_SQL
-from sectorscope.sources.day_runs import complete_days, create_table, read_days, write_days
+from sectorscope.sources.day_runs import days_of, merge_days, read_days
 from sectorscope.sources.schemas import QUOTE_UPDATES
 from sectorscope.sources.tables import checkpoint_root
 
@@ -37,7 +39,7 @@ def _latest(snapshots: DataFrame) -> DataFrame:
     return best.select("symbol", "window_start", "best.*", "trade_date")
 
 
-def read_snapshots(spark: SparkSession, table: str, touched: DataFrame | None = None) -> DataFrame:
+def read_snapshots(spark: SparkSession, table: str, touched: list[dt.date] | None = None) -> DataFrame:
     """The latest snapshot per symbol and half hour seen so far, of all trading days or those in ``touched``."""
     schema = half_hour_snapshots(spark.createDataFrame([], QUOTE_UPDATES)).schema
     return read_days(spark, table, schema, "trade_date", touched)
@@ -47,10 +49,10 @@ def merge_snapshots(messages: DataFrame, table: str) -> None:
     """Take ``messages`` into ``table``, writing only the trading days they touch."""
     spark = messages.sparkSession
     checkpoint_root(spark)
-    create_table(spark, table, "trade_date")
     fresh = _latest(half_hour_snapshots(messages)).checkpoint()
-    run = write_days(_latest(read_snapshots(spark, table, fresh).unionByName(fresh)), table, "trade_date")
-    complete_days(fresh, table, "trade_date", run)
+    touched = days_of(fresh, "trade_date")
+    if touched:
+        merge_days(_latest(read_snapshots(spark, table, touched).unionByName(fresh)), table, "trade_date", touched)
 
 
 def start_snapshot_merge(

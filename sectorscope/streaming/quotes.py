@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from sectorscope.operators.quotes import quote_bars
-from sectorscope.sources.day_runs import complete_days, create_table, read_days, write_days
+from sectorscope.sources.day_runs import days_of, merge_days, read_days
 from sectorscope.sources.schemas import QUOTE_UPDATES
 from sectorscope.sources.tables import checkpoint_root
 
@@ -64,12 +64,12 @@ def upsert_bars(changed: DataFrame, table: str) -> None:
     """Replace the rows of ``changed``'s keys in ``table``, writing only the trading days they touch."""
     spark = changed.sparkSession
     checkpoint_root(spark)
-    create_table(spark, table, "trade_date")
     changed = changed.select(*COLUMNS).checkpoint()
-    existing = read_days(spark, table, BAR_TABLE, "trade_date", touched=changed).select(*COLUMNS)
-    kept = existing.join(changed.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
-    run = write_days(kept.unionByName(changed), table, "trade_date")
-    complete_days(changed, table, "trade_date", run)
+    touched = days_of(changed, "trade_date")
+    if touched:
+        existing = read_days(spark, table, BAR_TABLE, "trade_date", touched).select(*COLUMNS)
+        kept = existing.join(changed.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
+        merge_days(kept.unionByName(changed), table, "trade_date", touched)
 
 
 def start_quote_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -24,6 +24,7 @@ from sectorscope.operators import runs as RN
 from sectorscope.operators import sectors as S
 from sectorscope.operators.bars import STREAM_STAGED_BARS_SQL
 from sectorscope.operators.quotes import QUOTE_BARS_SQL
+from sectorscope.sources import day_runs
 from sectorscope.sources import incremental as INC
 from sectorscope.sources import raw_zone as RZ
 from sectorscope.sources.tables import Tables
@@ -65,12 +66,12 @@ def test_incremental_load_ignores_order_reruns_and_stops(spark, odd):
     assert glob.glob(os.path.join(shuffled, "runs", "*", "price_date=*"))
 
 
-def _stop_before_completion(monkeypatch, module):
-    """Make the next merges of ``module`` stop after their data is written."""
+def _stop_before_completion(monkeypatch):
+    """Make the next merges stop after their data is written."""
     def stop(*_):
         raise InterruptedError("stopped")
 
-    monkeypatch.setattr(module, "complete_days", stop)
+    monkeypatch.setattr(day_runs, "complete_days", stop)
 
 
 def test_incremental_load_stopped_during_the_write_loses_nothing(spark, odd, monkeypatch):
@@ -79,7 +80,7 @@ def test_incremental_load_stopped_during_the_write_loses_nothing(spark, odd, mon
     INC.load_landing_days(raw, table, "2024-06-03", "2024-06-07")
     before = _table_rows(spark, table)
     with monkeypatch.context() as stopping:
-        _stop_before_completion(stopping, INC)
+        _stop_before_completion(stopping)
         with pytest.raises(InterruptedError):
             INC.load_landing_days(raw, table, "2024-06-06", "2024-06-12")
     assert_same_rows(_table_rows(spark, table), before, label="after the stop")
@@ -94,7 +95,7 @@ def test_quote_upsert_stopped_during_the_write_loses_nothing(spark, odd, monkeyp
     early = F.col("symbol") < "M"
     SQ.upsert_bars(bars.where(early), table)
     with monkeypatch.context() as stopping:
-        _stop_before_completion(stopping, SQ)
+        _stop_before_completion(stopping)
         with pytest.raises(InterruptedError):
             SQ.upsert_bars(bars.where(~early), table)
     SQ.upsert_bars(bars.where(~early), table)
@@ -131,10 +132,37 @@ def test_bar_stream_restarts_without_loss_or_duplicates(spark, odd):
     _append_files(raw, source, 2)
     query = SB.start_bar_ingest(SB.staged_bar_stream(spark, source, max_files_per_trigger=1), table, ckpt)
     query.awaitTermination()
-    got = spark.read.parquet(table)
+    got = SB.read_bars(spark, table)
     assert_matches_sql(got, odd, STREAM_STAGED_BARS_SQL, got.columns)
 
 
+def test_merges_of_one_day_read_only_its_current_folder(spark):
+    table, schema = os.path.join(_scratch(), "days"), "name string, n int, day date"
+    day = dt.date(2024, 5, 6)
+    for n in range(12):
+        rows = spark.createDataFrame([("a", n, day), ("b", n, day)], schema)
+        day_runs.merge_days(rows, table, "day", [day])
+    current = day_runs.read_days(spark, table, rows.schema, "day")
+    assert {r.n for r in current.collect()} == {11}
+    assert len({os.path.dirname(f) for f in current.inputFiles()}) == 1
+
+
+def test_quality_alerts_read_the_raw_bars_three_times(spark, odd, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def plan_of(df):  # before it runs, since a finished plan is shown twice
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    def noted(df, *args):
+        plans.append(plan_of(df))
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    plans.append(plan_of(jobs.quality_alerts(spark, odd)))
+    assert sum(len(re.findall(r"FileScan parquet[^\n]*stock_prices", plan)) for plan in plans) == 3
+
+
 def test_quote_stream_restarts_and_absorbs_redeliveries(spark, odd):
     base = _scratch()
     source, table, ckpt = (os.path.join(base, p) for p in ("source", "table", "checkpoint"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sectorscope import jobs
 from sectorscope.operators.bars import multi_source_merge
 from sectorscope.operators.universe import sector_universe
+from sectorscope.sources import day_runs
 from sectorscope.sources.schemas import QUOTE_UPDATES
 from sectorscope.sources.tables import Tables
 from sectorscope.streaming import live
@@ -44,7 +45,7 @@ def test_late_messages_correct_their_half_hour_and_a_stopped_merge_loses_nothing
         raise InterruptedError
 
     with monkeypatch.context() as stopping:
-        stopping.setattr(live, "complete_days", stop)
+        stopping.setattr(day_runs, "complete_days", stop)
         with pytest.raises(InterruptedError):
             live.merge_snapshots(late, table)
     live.merge_snapshots(late, table)
