@@ -43,6 +43,7 @@ from sectorscope.sources import incremental as INC
 from sectorscope.sources import quarantine as QN
 from sectorscope.sources import raw_zone as RZ
 from sectorscope.sources.tables import Tables, checkpoint_root, work_dir
+from sectorscope.streaming import alerts as SA
 from sectorscope.streaming import bars as SB
 from sectorscope.streaming import live as SL
 from sectorscope.streaming import quotes as SQ
@@ -163,6 +164,20 @@ def sector_cap_weighted_returns(spark: SparkSession, folder: str, as_of: str = D
     return MB.cap_weighted_returns(feats, U.sector_universe(t.sector_map), t.companies)
 
 
+def sector_money_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the money goes: monthly traded value, market share and net flow of each sector, over the whole history."""
+    t = Tables(spark, folder)
+    bars = FT.daily_returns(B.clean_bars(t.stock_prices, values=["close_price", "volume"]))
+    return MB.money_flow(bars, U.sector_universe(t.sector_map))
+
+
+def sector_fit(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, min_days: int = 30) -> DataFrame:
+    """Which sector each stock follows most closely, to check the classification and to place unclassified stocks."""
+    t = Tables(spark, folder)
+    returns = FT.period_returns_all_symbols(t.stock_prices, as_of)
+    return MB.sector_fit(returns, U.sector_universe(t.sector_map), U.dim_sectors(t.sector_map), min_days)
+
+
 # ---------------------------------------------------------------- correlations and findings
 
 
@@ -584,6 +599,15 @@ def live_sector_returns(spark: SparkSession, folder: str, out: str | None = None
     return SL.live_sector_returns(SL.read_snapshots(spark, table), B.multi_source_merge(t.stock_prices), U.sector_universe(t.sector_map))
 
 
+def live_price_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stocks that moved unusually far from their previous close during a trading day, from the quote stream."""
+    base, t = _out(spark, out, "live_price_alerts"), Tables(spark, folder)
+    checkpoint_root(spark)
+    usual, table = SA.usual_moves(B.clean_bars(t.stock_prices)).checkpoint(), os.path.join(base, "alarms")
+    SA.start_alarm_stream(spark, t.stream_path("quote_updates"), usual, table, os.path.join(base, "checkpoint")).awaitTermination()
+    return SA.price_alerts(spark, table)
+
+
 def fact_daily_performance(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stage raw bars as a typed view, build the daily fact table and write it, replacing the previous one."""
     t = Tables(spark, folder)

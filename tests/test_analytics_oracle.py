@@ -11,6 +11,7 @@ from sectorscope.operators import periods as P
 from sectorscope.operators import risk as R
 from sectorscope.operators import signals as SG
 from sectorscope.sources import quarantine as QN
+from sectorscope.streaming import alerts as SA
 from tests.frames import assert_matches_sql
 
 CASES = [
@@ -35,6 +36,9 @@ CASES = [
     ("sector_rotation", jobs.sector_rotation, SG.SECTOR_ROTATION_SQL),
     ("member_contribution", jobs.member_contribution, MB.MEMBER_CONTRIBUTION_SQL),
     ("sector_cap_weighted_returns", jobs.sector_cap_weighted_returns, MB.SECTOR_CAP_WEIGHTED_RETURNS_SQL),
+    ("sector_money_flow", jobs.sector_money_flow, MB.SECTOR_MONEY_FLOW_SQL),
+    ("sector_fit", jobs.sector_fit, MB.SECTOR_FIT_SQL),
+    ("live_price_alerts", jobs.live_price_alerts, SA.LIVE_PRICE_ALERTS_SQL),
     ("sector_tracking_error", jobs.sector_tracking_error, MK.SECTOR_TRACKING_ERROR_SQL),
     ("vix_regime_returns", jobs.vix_regime_returns, MC.VIX_REGIME_RETURNS_SQL),
     ("value_at_risk_backtest", jobs.value_at_risk_backtest, BT.VALUE_AT_RISK_BACKTEST_SQL),

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sectorscope import jobs
-from sectorscope.operators.bars import multi_source_merge
+from sectorscope.operators.bars import clean_bars, multi_source_merge
 from sectorscope.operators.universe import sector_universe
 from sectorscope.sources import day_runs
 from sectorscope.sources.schemas import QUOTE_UPDATES
 from sectorscope.sources.tables import Tables
-from sectorscope.streaming import live
+from sectorscope.streaming import alerts, live
 from tests.frames import assert_matches_sql
 
 
@@ -59,3 +59,13 @@ def test_late_messages_correct_their_half_hour_and_a_stopped_merge_loses_nothing
     (row,) = live.live_sector_returns(live.read_snapshots(spark, table), bars, members).collect()
     assert (row.n_members, row.window_start.minute) == (2, 0)
     assert row.sector_return == pytest.approx((0.2 + 0.2) / 2)
+
+
+def test_alerts_survive_restarts_redeliveries_and_arrival_order(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    usual = alerts.usual_moves(clean_bars(t.stock_prices))
+    source, table, checkpoint = (f"{tmp_path}/{name}" for name in ("source", "table", "checkpoint"))
+    for rows in (t.quote_updates.where("update_id % 2 = 0"), t.quote_updates):
+        rows.repartition(1).write.mode("append").parquet(source)
+        alerts.start_alarm_stream(spark, source, usual, table, checkpoint).awaitTermination()
+    assert_matches_sql(alerts.price_alerts(spark, table), odd, alerts.LIVE_PRICE_ALERTS_SQL)
