@@ -1,13 +1,12 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Each rule compares one measure of a text with a cutoff.  In every stratum (the
-documents of one language) and for every rule, the strictest cutoff is taken
-whose rate of rejected good documents is shown, by an exact binomial test on the
-labelled documents, to stay below the rule's share of the allowed rate.  A rule's
-cutoffs are tested from the mildest on until one fails, which needs no
-correction; the confidence is divided by the number of rules and strata
-(Bonferroni), so that all cutoffs hold at once.  A cutoff without enough
-evidence is not used.
+Each rule compares one measure of a text with a cutoff.  A third of the labelled
+documents, drawn by a hash of their id, proposes a cutoff for every stratum (the
+documents of one language) and rule.  The others are the holdout: an exact binomial
+test on them must show that the cutoff rejects less than the rule's share of the
+allowed rate of good documents.  The confidence is divided by the number of rules
+and strata (Bonferroni), so that all cutoffs hold at once.  A cutoff without
+enough evidence is not used.
 """
 
 from __future__ import annotations
@@ -26,8 +25,9 @@ WINDOW = 5
 MAX_FALSE_REJECTIONS = 0.04  # of the good documents of a stratum, over all rules
 CONFIDENCE = 0.95
 
-# Measures by rule, each with the cutoffs that may be tested.
-# They are fixed in advance, so every labelled document can serve as evidence.
+PROPOSING = 3  # one part in so many of the labelled documents proposes cutoffs
+
+# Measures by rule, each with the cutoffs that may be proposed.
 CUTOFFS = {
     "symbols_per_word": [0.05, 0.1, 0.2, 0.4, 0.8],
     "chars_per_word": [7.0, 8.0, 9.0, 10.0, 12.0],
@@ -139,8 +139,10 @@ def binomial_tail(hits: Column, trials: Column, rate: float) -> Column:
 def certified_cutoffs(
     measured: DataFrame, labels: DataFrame, max_false_rejections: float = MAX_FALSE_REJECTIONS, confidence: float = CONFIDENCE
 ) -> DataFrame:
-    """``stratum``, ``rule`` and the strictest certified ``cutoff``, at most one row each.
+    """``stratum``, ``rule`` and the certified ``cutoff``, at most one row each.
 
+    Proposed is the strictest cutoff that rejects at most half the allowed share of
+    the proposing documents, which leaves the test on the holdout room to succeed.
     ``measured`` has ``doc_id``, ``stratum`` and ``m`` (:func:`text_measures`);
     good documents are those of ``labels`` with ``quality`` 1 that pass the base
     rule.  Labels of null ids or quality say nothing; a document labelled good
@@ -149,17 +151,25 @@ def certified_cutoffs(
     good = labels.where("quality = 1").select("doc_id").distinct()
     judged = measured.where(~base_failed(F.col("m"))).join(good, "doc_id", "left_semi")
     values = rule_values(F.col("m"))
-    counts = judged.groupBy("stratum").agg(F.count("*").alias("trials"), *[
-        F.count_if(values[rule] > cutoff).alias(f"{rule}_{k}") for rule, cutoffs in CUTOFFS.items() for k, cutoff in enumerate(cutoffs)
-    ])
+    proposes = F.pmod(F.xxhash64("doc_id"), F.lit(PROPOSING)) == 0
+    grid = [(rule, k, cutoff) for rule, cutoffs in CUTOFFS.items() for k, cutoff in enumerate(cutoffs)]
+    counts = judged.groupBy("stratum").agg(
+        F.count_if(proposes).alias("proposing"), F.count_if(~proposes).alias("trials"),
+        *[F.count_if(proposes & (values[rule] > cutoff)).alias(f"proposing_{rule}_{k}") for rule, k, cutoff in grid],
+        *[F.count_if(~proposes & (values[rule] > cutoff)).alias(f"{rule}_{k}") for rule, k, cutoff in grid],
+    )
     strata = F.count("*").over(Window.partitionBy(F.lit(0)))  # over one row per stratum
-    tests = counts.withColumn("strata", strata).select("stratum", "trials", "strata", F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"{rule}_{k}").alias("hits"))
-        for rule, cutoffs in CUTOFFS.items() for k, cutoff in enumerate(cutoffs)
-    ])).alias("test")).select("stratum", "trials", "strata", "test.*")
+    share = max_false_rejections / len(CUTOFFS)
+    tests = counts.withColumn("strata", strata).select("stratum", "proposing", "trials", "strata", F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"proposing_{rule}_{k}").alias("proposed_hits"), F.col(f"{rule}_{k}").alias("hits"))
+        for rule, k, cutoff in grid
+    ])).alias("test")).select("stratum", "proposing", "trials", "strata", "test.*")
+    proposed = tests.where(F.col("proposed_hits") <= F.col("proposing") * share / 2).groupBy("stratum", "rule").agg(
+        F.min(F.struct("cutoff", "hits", "trials", "strata")).alias("test")
+    ).select("stratum", "rule", "test.*")
     number = F.col("strata") * len(CUTOFFS)
-    chance = binomial_tail(F.col("hits"), F.col("trials"), max_false_rejections / len(CUTOFFS))
-    return tests.where(chance <= (1 - confidence) / number).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    chance = binomial_tail(F.col("hits"), F.col("trials"), share)
+    return proposed.where(chance <= (1 - confidence) / number).select("stratum", "rule", "cutoff")
 
 
 def rejected(m: Column, stratum: Column, cutoffs: DataFrame) -> Column:
@@ -185,6 +195,8 @@ def keep_certified(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Needs ``doc_id``, ``text`` and ``lang``; rows of a null language form a
     stratum of their own, and an empty table stays empty.
     """
-    cutoffs = certified_cutoffs(stored(measured_documents(docs), "quality-measures"), labels)
-    keeps = lambda m: ~base_failed(m) & ~rejected(m, F.col("lang"), cutoffs)
-    return docs.where(let(text_measures(F.col("text")), keeps))
+    # Measuring is what costs, so the measures are stored beside the rows they belong to.
+    measured = stored(docs.select(F.struct("*").alias("row"), text_measures(F.col("text")).alias("m")), "measured-documents")
+    m, stratum = F.col("m"), F.col("row.lang")
+    cutoffs = certified_cutoffs(measured.select("row.doc_id", stratum.alias("stratum"), "m"), labels)
+    return measured.where(~base_failed(m) & ~rejected(m, stratum, cutoffs)).select("row.*")

@@ -2,10 +2,11 @@ import collections
 import math
 import random
 import re
+import zlib
 
 from pyspark.sql import functions as F
 
-from sectorscope.llm import quality
+from sectorscope.llm import jobs, quality
 from tests.llm.rows import documents, invented_words, with_odd_rows
 
 
@@ -50,6 +51,37 @@ def test_certified_rules_drop_junk_and_keep_good_documents(spark):
     assert few.count() == 100
 
 
+def test_certified_cutoffs_reject_few_fresh_good_documents(spark):
+    """Good documents with ever more symbols: no cutoff may cost more than the allowed share of new ones."""
+    rng = random.Random(9)
+
+    def good(count):
+        return [" ".join(w + "#" * (rng.random() < share) for w in invented_words(rng, 40)) for share in (rng.random() ** 6 / 2 for _ in range(count))]
+
+    labels = spark.range(4000).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    cutoffs = quality.certified_cutoffs(quality.measured_documents(documents(spark, good(4000))), labels)
+    fresh = quality.measured_documents(documents(spark, good(4000))).where(~quality.base_failed(F.col("m")))
+    lost = fresh.where(quality.rejected(F.col("m"), F.col("stratum"), cutoffs)).count()
+    assert "symbols_per_word" in {r.rule for r in cutoffs.collect()}
+    assert lost <= quality.MAX_FALSE_REJECTIONS * fresh.count()
+
+
+def test_verdicts_of_whole_texts(spark, tmp_path):
+    texts = ["one two three", " ".join(f"word{k}" for k in range(10)), "a b c d e f " * 40, " ".join(f"w{k}" for k in range(45)) + " a b c d e" * 2]
+    with_odd_rows(spark, documents(spark, texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = {r.doc_id: r for r in jobs.quality_verdicts(spark, str(tmp_path)).collect()}
+    assert [rows[k].base_failed for k in (0, 1, 2, 3, 900)] == [True, False, True, False, True]
+    assert all(r.kept == (not r.base_failed) for r in rows.values())  # nothing can be certified by one label
+    assert (rows[3].n_words, rows[3].n_repeat_words) == (55, 10)
+
+
+def test_held_out_documents_follow_the_checksum_of_their_id(spark):
+    ids = [None, 0, 7, 123456789, -5]
+    rows = spark.createDataFrame([(k,) for k in ids], "doc_id long").select("doc_id", jobs.remainder_of_id(7).alias("part")).collect()
+    assert [r.part for r in rows] == [zlib.crc32(("" if k is None else str(k)).encode()) % 7 for k in ids]
+
+
 def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.keep_certified(documents(spark, []), labels).count() == 0
