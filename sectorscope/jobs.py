@@ -36,8 +36,10 @@ from sectorscope.plans import batch_refresh as BR
 from sectorscope.plans import daily_batch as DB
 from sectorscope.plans import fact_refresh as FR
 from sectorscope.plans import marts as MT
+from sectorscope.plans import restatement as RS
 from sectorscope.plans import rolling as RL
 from sectorscope.plans import study as ST
+from sectorscope.plans import weights_backtest as WB
 from sectorscope.sources import exports as EX
 from sectorscope.sources import incremental as INC
 from sectorscope.sources import quarantine as QN
@@ -657,6 +659,23 @@ def rolling_sector_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return RL.rolling_sector_metrics(t.stock_prices, U.sector_universe(t.sector_map))
 
 
+def sector_metrics_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """The sector metrics first reported at every month end beside those of all bars landed since."""
+    t = Tables(spark, folder)
+    members = U.sector_universe(t.sector_map)
+    checkpoint_root(spark)
+    versions = RS.bar_versions(t.stock_prices, members).checkpoint()
+    return RS.sector_metrics_restatement(versions, members, RL.month_end_as_ofs(t.stock_prices))
+
+
+def diversification_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What each month's sector weights, learnt from the year before, earned in that month."""
+    t = Tables(spark, folder)
+    checkpoint_root(spark)
+    sums = RL.sector_day_sums(t.stock_prices, U.sector_universe(t.sector_map)).checkpoint()
+    return WB.diversification_backtest(sums, WB.held_months(t.stock_prices))
+
+
 def sector_analysis_run(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:

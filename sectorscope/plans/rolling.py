@@ -12,7 +12,7 @@ sectors x days and the few gaps in trading, whatever the number of symbols.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.functions.columns import LOOKBACK_DAYS
@@ -43,33 +43,46 @@ def month_end_as_ofs(raw: DataFrame) -> DataFrame:
     )
 
 
-def rolling_sector_metrics(raw: DataFrame, members: DataFrame) -> DataFrame:
-    """(as_of, sector_name, total_return_1y, volatility_1y, sharpe_ratio) for every month-end as_of."""
-    # The month-end dates stay in the plan (a semi join, broadcast once measured)
-    # rather than being fetched to the driver, so the bars are scanned once.
-    as_ofs = month_end_as_ofs(raw)
-
+def member_returns(bars: DataFrame) -> DataFrame:
+    """Each clean bar's return over the whole history, with the last as_of whose window still holds its previous close."""
     w = by_symbol()
-    bars = clean_bars(raw).join(members.select("symbol").distinct(), "symbol", "left_semi")
-    rets = bars.select(
+    return bars.select(
         "symbol",
         "price_date",
         (F.try_divide(F.col("close_price"), F.lag("close_price").over(w)) - F.lit(1.0)).alias("r"),
         F.trunc(F.date_add(F.lag("price_date").over(w), LOOKBACK_DAYS), "month").alias("last_as_of"),
     )
-    # A day with any member bar keeps its row, with or without returns.
-    sums = rets.join(members.select("symbol", "sector_name"), "symbol").groupBy("sector_name", "price_date", "last_as_of").agg(
-        F.sum("r").alias("s"), F.count("r").alias("n")
+
+
+def sector_day_sums(raw: DataFrame, members: DataFrame) -> DataFrame:
+    """Sum ``s`` and number ``n`` of the member returns per (sector, day, last as_of); a day with any member bar keeps its row."""
+    bars = clean_bars(raw).join(members.select("symbol").distinct(), "symbol", "left_semi")
+    return (
+        member_returns(bars).join(members.select("symbol", "sector_name"), "symbol")
+        .groupBy("sector_name", "price_date", "last_as_of")
+        .agg(F.sum("r").alias("s"), F.count("r").alias("n"))
     )
 
-    # Every sector-day belongs to the windows of the as_of values in (price_date, price_date + 365].
-    windows = sums.select(
-        "*", F.explode(_month_starts_after(F.col("price_date"), F.date_add("price_date", LOOKBACK_DAYS))).alias("as_of")
-    ).join(as_ofs, "as_of", "left_semi")
+
+def window_as_ofs() -> Column:
+    """The as_of values whose one-year window holds ``price_date``: month starts in (price_date, price_date + 365]."""
+    return _month_starts_after(F.col("price_date"), F.date_add("price_date", LOOKBACK_DAYS))
+
+
+def window_daily_returns(sums: DataFrame, as_ofs: DataFrame) -> DataFrame:
+    """(as_of, sector_name, price_date, sector_return): the daily series of every window, from :func:`sector_day_sums`."""
+    windows = sums.select("*", F.explode(window_as_ofs()).alias("as_of")).join(as_ofs, "as_of", "left_semi")
     inside = F.col("as_of") <= F.col("last_as_of")
-    daily = windows.groupBy("as_of", "sector_name", "price_date").agg(
+    return windows.groupBy("as_of", "sector_name", "price_date").agg(
         F.try_divide(F.sum(F.when(inside, F.col("s"))), F.sum(F.when(inside, F.col("n")))).alias("sector_return")
     )
+
+
+def rolling_sector_metrics(raw: DataFrame, members: DataFrame) -> DataFrame:
+    """(as_of, sector_name, total_return_1y, volatility_1y, sharpe_ratio) for every month-end as_of."""
+    # The month-end dates stay in the plan (a semi join, broadcast once measured)
+    # rather than being fetched to the driver, so the bars are scanned once.
+    daily = window_daily_returns(sector_day_sums(raw, members), month_end_as_ofs(raw))
     return daily.groupBy("as_of", "sector_name").agg(*metric_columns())
 
 

@@ -7,6 +7,7 @@ from sectorscope.operators import bars as B
 from sectorscope.operators import quotes as QT
 from sectorscope.operators import sectors as S
 from sectorscope.plans import marts as MT
+from sectorscope.plans import restatement as RS
 from sectorscope.plans import rolling as RL
 from sectorscope.sources import exports as EX
 from sectorscope.sources import incremental as INC
@@ -27,6 +28,7 @@ CASES = [
     ("mart_sector_performance", jobs.mart_sector_performance, MT.MART_SECTOR_PERFORMANCE_SQL),
     ("mart_trading_signals", jobs.mart_trading_signals, MT.MART_TRADING_SIGNALS_SQL),
     ("rolling_sector_metrics", jobs.rolling_sector_metrics, RL.ROLLING_SECTOR_METRICS_SQL),
+    ("sector_metrics_restatement", jobs.sector_metrics_restatement, RS.SECTOR_METRICS_RESTATEMENT_SQL),
     ("sector_analysis_run", jobs.sector_analysis_run, S.SECTOR_METRICS_SQL),
 ]
 
