@@ -112,9 +112,10 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", "html")
     same = F.when(F.length(payload) >= min_bytes, F.sha1(payload))
-    repeats = (
+    repeats = stored(  # its size is known then: the join broadcasts it or splits a payload with very many copies
         rows.select(same.alias("same"), "page_id").groupBy("same")
-        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1 and same is not null")
+        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1 and same is not null"),
+        "repeated-payloads",
     )
     revisit = F.col("copies").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     typed = rows.withColumn("same", same).join(repeats, "same", "left").select(
@@ -165,4 +166,7 @@ def read_records(index: DataFrame, folder: str, where: Column | None = None, pay
     """
     wanted = (index if where is None else index.where(where)).select("file", "offset", "length")
     stretch = F.floor(F.col("offset") / STRETCH)
-    return wanted.repartition("file", stretch).sortWithinPartitions("file", "offset").mapInArrow(_read(folder, payloads), RECORDS)
+    size = wanted.agg(F.sum("length")).first()[0] or 0
+    # A fixed number: the index is so small that its partitions would be merged into one task.
+    tasks = size // STRETCH + index.sparkSession.sparkContext.defaultParallelism
+    return wanted.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset").mapInArrow(_read(folder, payloads), RECORDS)
