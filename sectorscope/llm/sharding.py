@@ -73,7 +73,7 @@ def write_shards(docs: DataFrame, shards: int, seed: int = 17, bucket_bytes: int
     scattered = rows.withColumn("bucket", F.pmod(F.xxhash64("number", F.lit(seed)), count).cast("int")).drop("number")
     schema = StructType([*scattered.schema.fields, StructField("place", LongType())])
     shuffled = scattered.groupBy("shard", "bucket").applyInArrow(_shuffled(seed), schema)
-    shuffled.sortWithinPartitions("shard", "bucket", "place").write.partitionBy("shard", "bucket").parquet(folder)
+    shuffled.sortWithinPartitions("shard", "bucket", "place").write.partitionBy("shard", "bucket").parquet(folder, compression="zstd")
     written = docs.sparkSession.read.schema(schema).parquet(folder)
     before = (
         written.groupBy("shard", "bucket").count()
