@@ -12,9 +12,12 @@ def _star(pairs: DataFrame, larger: bool) -> DataFrame:
     """Link every node's larger (or smaller) neighbours to the smallest node it knows.
 
     ``pairs`` holds (node, other); the smallest neighbour comes from a partial
-    aggregation and is joined back, so no task gathers a node's neighbours.
+    aggregation and is joined back, so no task gathers a node's neighbours: it is
+    stored first, which lets Spark broadcast it or split the rows of a hub.
     """
-    low = pairs.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+    low = stored(
+        pairs.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least")), "least-neighbours"
+    )
     moved = pairs.join(low, "node")
     if larger:
         moved = moved.where(F.col("other") > F.col("node")).select(F.col("other").alias("high"), F.col("least").alias("low"))

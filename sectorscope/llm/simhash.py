@@ -183,7 +183,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     labels = component_labels(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     rooted = prints.join(labels, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that the join back can split a component of very many fingerprints.
+    firsts = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
     components = rooted.join(firsts, "root").select("fingerprint", "component_id")
     return rows.join(components, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
