@@ -1,15 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints and BK-trees.
 
-Two fingerprints within the allowed distance agree on at least two of six bit
-blocks, so fingerprints meet in shards keyed by a pair of blocks.  Each shard
-searches a BK-tree, whose children are keyed by their Hamming distance to the
-parent, along the edges that the radius allows.
+Two fingerprints within the allowed distance agree on some of their bit blocks,
+so fingerprints meet in shards keyed by what they agree on.  Each shard is held
+in a BK-tree, whose children are keyed by their Hamming distance to the parent,
+and searched along the edges that the radius allows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ from sectorscope.llm.tables import numbered, stored
 SHINGLE = 4
 MAX_BITS = 4
 SEED = 42
-SPARE_BLOCKS = 2  # blocks that stay equal however the differing bits fall
+SHARD = 1024  # fingerprints that a shard holds on average, in a corpus of any size
 PAGE = 4096  # fingerprints of one shard that a task takes at once
-LEAF = 64
+LEAF = 16
+QUERIES = 512  # fingerprints looked up together
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE, seed: int = SEED) -> int:
@@ -63,8 +65,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 class BKTree:
     """Fingerprints under pivots; a child holds those at one Hamming distance from its parent's pivot.
 
-    Branches of few fingerprints stay unsplit leaves.  ``take`` removes what it
-    finds, so that each fingerprint is linked once.
+    Branches of few fingerprints stay unsplit leaves.
     """
 
     def __init__(self, prints: np.ndarray, members: np.ndarray):
@@ -74,43 +75,44 @@ class BKTree:
             apart = np.unique(distance)
             if len(apart) > 1:
                 self.children = {int(d): BKTree(prints, members[distance == d]) for d in apart}
-                self.members = members[:0]
-
-    def take(self, prints: np.ndarray, queries: np.ndarray, radius: int) -> list[np.ndarray]:
-        """Members within ``radius`` of any of ``queries``."""
-        if not self.children:
-            near = np.zeros(len(self.members), bool)
-            for some in np.array_split(queries, -(-len(queries) // 1024)):
-                near |= (np.bitwise_count(prints[self.members][:, None] ^ prints[some][None, :]) <= radius).any(axis=1)
-            found, self.members = self.members[near], self.members[~near]
-            return [found] if len(found) else []
-        distance = np.bitwise_count(prints[queries] ^ self.pivot).astype(np.int64)
-        found = []
-        for edge, child in list(self.children.items()):
-            reach = queries[np.abs(distance - edge) <= radius]
-            if len(reach):
-                found += child.take(prints, reach, radius)
-                if not child.children and not len(child.members):
-                    del self.children[edge]
-        return found
+
+    def near(self, prints: np.ndarray, queries: np.ndarray, radius: int, root: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query and a member within ``radius`` that are not yet under one ``root``."""
+        if self.children:
+            distance = np.bitwise_count(prints[queries] ^ self.pivot).astype(np.int64)
+            for edge, child in self.children.items():
+                reach = queries[np.abs(distance - edge) <= radius]
+                if len(reach):
+                    yield from child.near(prints, reach, radius, root)
+        else:
+            found = np.bitwise_count(prints[queries][:, None] ^ prints[self.members]) <= radius
+            found &= root[queries][:, None] != root[self.members]
+            query, member = np.nonzero(found)
+            if len(query):
+                yield queries[query], self.members[member]
+
+
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` (the smallest position of each one's group) after ``a`` and ``b`` are linked."""
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def group_links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (as positions) that join exactly what links within ``radius`` join, at most one per fingerprint."""
-    tree = BKTree(prints, np.arange(len(prints)))
-    taken = np.zeros(len(prints), bool)
-    tails, heads = [], []
-    for root in range(len(prints)):
-        if taken[root]:
-            continue
-        front = np.array([root])
-        while len(front):
-            found = tree.take(prints, front, radius)
-            front = np.concatenate(found) if found else front[:0]
-            taken[front] = True
-            tails.append(front[front != root])
-            heads.append(np.full(len(tails[-1]), root))
-    return np.concatenate(tails), np.concatenate(heads)
+    everyone = np.arange(len(prints))
+    tree, root = BKTree(prints, everyone), everyone.copy()
+    for start in range(0, len(prints), QUERIES):
+        found = list(tree.near(prints, everyone[start : start + QUERIES], radius, root))
+        if found:
+            root = join_roots(root, *map(np.concatenate, zip(*found, strict=True)))
+    linked = np.flatnonzero(root != everyone)
+    return linked, root[linked]
 
 
 def _link_shards(radius: int):
@@ -119,10 +121,8 @@ def _link_shards(radius: int):
     def links(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
         starts, ends = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(keys)]))
-        pairs = starts[ends - starts == 2]  # most shards hold two fingerprints: compare those at once
-        pairs = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= radius]
-        a, b = [prints[pairs]], [prints[pairs + 1]]
-        for start, end in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist(), strict=True):
+        a, b = [], []
+        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
             own = prints[start:end]
             tails, heads = group_links(own, radius)
             a.append(own[tails])
@@ -144,25 +144,41 @@ def _link_shards(radius: int):
     return run
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, page: int = PAGE) -> DataFrame:
+def matching_blocks(prints: int, max_bits: int, shard: int = SHARD) -> tuple[int, int]:
+    """In how many blocks fingerprints have to agree, and on how many bits of each, to meet in a shard.
+
+    Of ``max_bits + n`` blocks, ``n`` stay equal however the differing bits fall.
+    More fingerprints need longer keys, and so more equal blocks, to keep shards
+    at the same size.
+    """
+    bits = ceil(log2(max(1, prints / shard)))
+    equal = next(n for n in count() if n * (64 // max(1, max_bits + n)) >= bits)
+    return equal, -(-bits // max(1, equal))
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, page: int = PAGE, shard: int = SHARD) -> DataFrame:
     """Links (``a``, ``b``) whose components are those of all pairs of ``fingerprint`` within ``max_bits``.
 
-    A shard of many fingerprints is dealt into pages, and every pair of its
-    pages is searched as a group of its own, so no task takes a whole hot shard.
+    Fingerprints are distinct.  A shard of more than ``page`` of them is dealt into
+    pages, and every pair of its pages is searched as a group of its own, so no
+    task takes a whole hot shard.
     """
-    blocks = max_bits + SPARE_BLOCKS
-    edges = [64 * k // blocks for k in range(blocks + 1)]
-    part = [F.shiftrightunsigned("fingerprint", lo).bitwiseAND((1 << (hi - lo)) - 1) for lo, hi in zip(edges, edges[1:], strict=False)]
-    keys = [
-        F.shiftleft(part[i], 40).bitwiseOR(F.shiftleft(part[j], 16)).bitwiseOR(F.lit(n).cast("long"))
-        for n, (i, j) in enumerate(combinations(range(blocks), SPARE_BLOCKS))
-    ]
+    equal, width = matching_blocks(prints.count(), max_bits, shard)
+    blocks = max_bits + equal
+    keys = []
+    for number, chosen in enumerate(combinations(range(blocks), equal)):
+        key = F.lit(number).cast("long")
+        for block in chosen:
+            bits = F.shiftrightunsigned("fingerprint", 64 * block // blocks).bitwiseAND((1 << width) - 1)
+            key = F.shiftleft(key, width).bitwiseOR(bits)
+        keys.append(key)
     keyed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("shard"))
-    shared = keyed.groupBy("shard").count().where("count > 1").select("shard", F.ceil(F.col("count") / page).cast("long").alias("pages"))
-    own = F.pmod(F.xxhash64("fingerprint"), "pages")
+    hot = keyed.groupBy("shard").count().where(F.col("count") > page).select("shard", F.ceil(F.col("count") / page).cast("int").alias("pages"))
+    pages = F.coalesce("pages", F.lit(1))
+    own = F.pmod(F.xxhash64("fingerprint"), pages).cast("int")
     groups = (
-        keyed.join(shared, "shard")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pages") - 1)))
+        keyed.join(stored(hot, "hot-shards"), "shard", "left")  # stored, so that the join can split a hot shard
+        .withColumn("other", F.explode(F.sequence(F.lit(0), pages - 1)))
         .select("shard", F.least(own, "other").alias("left"), F.greatest(own, "other").alias("right"), "fingerprint")
     )
     order = ["shard", "left", "right"]
@@ -183,7 +199,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     labels = component_labels(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     rooted = prints.join(labels, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that the join back can split a component of very many fingerprints.
+    firsts = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
     components = rooted.join(firsts, "root").select("fingerprint", "component_id")
     return rows.join(components, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"

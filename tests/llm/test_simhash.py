@@ -94,5 +94,35 @@ def test_pages_of_a_hot_shard_keep_every_link(spark):
     assert [find(k) for k in range(len(prints))] == plain_components(prints, list(range(len(prints))), 2)
 
 
+@pytest.mark.parametrize(("shard", "equal"), [(5000, 0), (100, 1), (0.1, 2), (0.0002, 3)])
+def test_shards_of_any_size_find_the_same_groups(spark, shard, equal):
+    rng = np.random.default_rng(2)
+    prints = {int(x) for x in rng.integers(-(1 << 63), 1 << 63, 700)}
+    for first in sorted(prints)[:150]:  # chains of near copies, each 1 to 6 bits from the last
+        for _ in range(rng.integers(1, 5)):
+            flips = rng.choice(63, rng.integers(1, 7), replace=False)
+            first ^= sum(1 << int(b) for b in flips)
+            prints.add(first)
+    prints = sorted(prints)
+    assert simhash.matching_blocks(len(prints), 4, shard)[0] == equal
+    links = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    place = {p: k for k, p in enumerate(prints)}
+    root = np.arange(len(prints))
+    pairs = [(place[r.a], place[r.b]) for r in simhash.fingerprint_links(links, 4, shard=shard).collect()]
+    root = simhash.join_roots(root, *np.array(pairs).T)
+    assert root.tolist() == plain_components([p % (1 << 64) for p in prints], list(range(len(prints))), 4)
+
+
+def test_trees_branch_and_find_all_neighbours():
+    rng = np.random.default_rng(4)
+    prints = np.unique(np.concatenate([rng.integers(0, 1 << 64, 900, np.uint64), np.uint64(5) ^ (np.uint64(1) << np.arange(60, dtype=np.uint64))]))
+    everyone = np.arange(len(prints))
+    tree = simhash.BKTree(prints, everyone)
+    assert any(child.children for child in tree.children.values())
+    found = {(int(a), int(b)) for pair in tree.near(prints, everyone, 4, everyone) for a, b in zip(*pair, strict=True)}
+    close = np.bitwise_count(prints[:, None] ^ prints) <= 4
+    assert found == {(int(a), int(b)) for a, b in zip(*np.nonzero(close), strict=True) if a != b}
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
