@@ -26,8 +26,8 @@ MAX_BITS = 4
 SEED = 42
 SHARD = 1024  # fingerprints that a shard holds on average, in a corpus of any size
 PAGE = 4096  # fingerprints of one shard that a task takes at once
-LEAF = 16
-QUERIES = 512  # fingerprints looked up together
+LEAF = 64
+QUERIES = 1024  # fingerprints looked up together
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE, seed: int = SEED) -> int:
