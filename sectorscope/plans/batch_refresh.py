Shuffle landed bars once for the facts and once for the change counts

Symptom: daily_batch_refresh wrote 266 MB of shuffle data and read 258 MB for 0.04 GB of landed bars.
Evidence: Per-stage shuffle counters showed the same bars shuffled three times to build the facts and twice to count changes, and the bar keys and freshness marks grouped twice each.
Fix: Changed facts partition bars and kept facts by symbol once, for the choice of a bar per day and for the windows; change counts no longer join first; keys and marks are grouped once. fact_daily_refresh shares the first part.
Effect: at 1 GB of input CPU 1313 -> 871 s, shuffle 3.06 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 4060 -> 3312 s, shuffle 23.32 -> 15.55 GB, spill 0.00 -> 0.27 GB, read 6.43 -> 6.43 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 1275 -> 839 MB; with hot keys, at 1 GB of input CPU 1004 -> 788 s, shuffle 3.06 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -54,13 +54,14 @@ def bar_changes(landings: DataFrame, known: DataFrame) -> DataFrame:
     """Landing days with the number of symbol-days that got their first fact, or another close.
 
     ``landings`` holds the best bar per symbol, day and landing day, ``known`` the
-    facts that were there before.
+    facts that were there before.  A bar's landing time gives its landing day, so only
+    the time is shuffled.
     """
     bar = F.struct((F.col("source") == PRIMARY_FEED).alias("primary"), "created_at", "close_price").alias("bar")
     key = Window.partitionBy("symbol", "price_date").orderBy(F.asc_nulls_first("landing_date"))
-    fresh = landings.select("symbol", "price_date", "landing_date", bar)
-    before = known.join(landings.select("symbol", "price_date").distinct(), ["symbol", "price_date"], "left_semi")
-    all_bars = before.select("symbol", "price_date", F.lit(None).cast("date").alias("landing_date"), bar).union(fresh)
+    before = known.select("symbol", "price_date", F.lit(False).alias("fresh"), bar)
+    both = before.union(landings.select("symbol", "price_date", F.lit(True), bar)).repartition("symbol")
+    all_bars = both.withColumn("landing_date", F.when(F.col("fresh"), utc_day("bar.created_at")))
     best = all_bars.select("landing_date", F.max("bar").over(running(key)).alias("now"), F.max("bar").over(key.rowsBetween(Window.unboundedPreceding, -1)).alias("then"))
     changed = to_price("now.close_price") != to_price("then.close_price")
     return best.where(F.col("landing_date").isNotNull()).groupBy("landing_date").agg(
@@ -75,7 +76,7 @@ def repeated_keys(fresh: DataFrame, state: KeptRuns) -> DataFrame:
     are read from the kept counts; their number is bounded by the calendar.
     """
     months = [row.month for row in fresh.select("month").distinct().collect()]
-    kept = state.read("keys", KEYS).where(F.col("month").isin(months)).groupBy(*KEY).agg(F.sum("n").alias("n"))
+    kept = state.read("keys", KEYS).where(F.col("month").isin(months))
     both = kept.select(*KEY, F.lit(None).cast("date").alias("landing_date"), "n").union(fresh.select(*KEY, "landing_date", "n"))
     upto = F.sum("n").over(running(Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("landing_date"))))
     second = both.withColumn("upto", upto).where((F.col("upto") > 1) & (F.col("upto") - F.col("n") < 2))
@@ -83,10 +84,10 @@ def repeated_keys(fresh: DataFrame, state: KeptRuns) -> DataFrame:
 
 
 def fresh_marks(landed: DataFrame) -> DataFrame:
-    """The days on which each symbol counts as fresh because of a usable bar that has landed."""
+    """The days on which each symbol counts as fresh because of a usable bar that has landed, once per bar."""
     first, last = F.greatest("landing_date", F.date_add("price_date", 1)), F.date_add("price_date", STALE_AFTER_DAYS)
     usable = landed.withColumn("price_date", parse_day("date")).where(F.col("price_date").isNotNull() & usable_bar())
-    return usable.where(first <= last).select("symbol", F.explode(F.sequence(first, last)).alias("day")).distinct()
+    return usable.where(first <= last).select("symbol", F.explode(F.sequence(first, last)).alias("day"))
 
 
 def take_in(raw: DataFrame, sector_map: DataFrame, table: str, last_day: dt.date, first_day: dt.date | None = None) -> None:
@@ -105,11 +106,11 @@ def take_in(raw: DataFrame, sector_map: DataFrame, table: str, last_day: dt.date
 
     bars = pick_bar(candidate_bars(landed).withColumn("landing_date", utc_day("created_at")), ["symbol", "price_date", "landing_date"]).checkpoint()
     known = facts_around(state, bars, first_day).checkpoint()
-    write_changed_facts(state, pick_bar(bars.drop("landing_date"), ["symbol", "price_date"]), known)
+    write_changed_facts(state, bars, known)
 
-    month = F.when(parse_day("date").isNotNull(), F.substring("date", 1, 7)).otherwise("none").alias("month")
-    keys = landed.groupBy(*KEY, "landing_date", month).agg(F.count("*").alias("n")).checkpoint()
-    state.write("keys", keys.groupBy(*KEY, "month").agg(F.sum("n").alias("n")).select(*KEYS.names), by="month")
+    month = F.when(parse_day("date").isNotNull(), F.substring("date", 1, 7)).otherwise("none")
+    keys = landed.groupBy(*KEY, "landing_date").agg(F.count("*").alias("n")).withColumn("month", month).checkpoint()
+    state.write("keys", keys.select(*KEYS.names), by="month")
 
     seen = state.read("symbols", SYMBOLS).drop("run")
     arrived = landed.groupBy("symbol").agg(F.min("landing_date").alias("landing_date")).join(seen, "symbol", "left_anti")

@@ -90,10 +90,13 @@ def facts_around(state: KeptRuns, fresh: DataFrame, first_day: dt.date) -> DataF
 def changed_facts(fresh: DataFrame, known: DataFrame) -> DataFrame:
     """The facts that ``fresh`` bars add or change, given the ``known`` facts around them.
 
-    ``replaces`` says whether the symbol had facts from ``from_day`` on.
+    ``fresh`` may hold several bars of a symbol and day.  ``replaces`` says whether the
+    symbol had facts from ``from_day`` on.  All rows are dealt by symbol once, which
+    serves the choice of a bar per day as well as the windows over a symbol's days.
     """
-    kept = known.select("symbol", "price_date", F.struct(*FACTS.names).alias("kept"))
-    bars = pick_bar(known.select(*BAR).union(fresh.select(*BAR)), ["symbol", "price_date"]).join(kept, ["symbol", "price_date"], "left")
+    kept = F.struct("source", "created_at", "close_price", "row_no", "daily_return", "cumulative_return").alias("kept")
+    rows = known.select(*BAR, kept).unionByName(fresh.select(*BAR), allowMissingColumns=True).repartition("symbol")
+    bars = pick_bar(rows.withColumn("kept", F.max("kept").over(Window.partitionBy("symbol", "price_date"))), ["symbol", "price_date"])
     same = F.col("kept").isNotNull()
     for name in ("source", "created_at", "close_price"):
         same = same & F.col(name).eqNullSafe(F.col(f"kept.{name}"))

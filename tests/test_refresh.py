@@ -115,6 +115,34 @@ def test_days_taken_in_together_or_singly_give_the_same_report(spark, bars):
     assert n_new == MT.fact_daily_performance(B.staged_bars(bars), mapped.withColumn("sector_name", F.lit("x"))).count()
 
 
+def test_repeats_and_missing_values_count_once_in_any_split_into_runs(spark):
+    rows = []  # invented bars, some without a symbol, day, close or volume
+    for landed, symbol, date, close, volume in [
+        (2, "AAA", "2024-01-01", 1.0, 5), (2, "AAA", "2024-01-01", 1.0, 5), (2, "BBB", "2024-01-01", 2.0, 5), (2, None, "2024-01-01", 3.0, 5),
+        (3, "BBB", "2024-01-01", 2.0, 5), (3, None, "2024-01-01", 4.0, 5), (3, "AAA", None, 1.0, 5), (3, "CCC", "2024-01-02", None, 5),
+        (4, "BBB", "2024-01-01", 9.0, 5), (4, "AAA", None, 1.0, 5), (4, "AAA", "2024-01-03", 1.0, None), (4, "CCC", "2024-01-02", 7.0, 5),
+    ]:
+        at = dt.datetime(2024, 1, landed, 6, tzinfo=dt.timezone.utc)
+        rows.append((symbol, date, None, None, None, close, volume, close, at, "feed_a"))
+    raw, mapped = spark.createDataFrame(rows, STOCK_PRICES), spark.createDataFrame([("AAA",)], "symbol string")
+    columns = ["landing_date", "n_new", "n_revised", "n_repeated_keys"]
+    wanted = [(dt.date(2024, 1, 2), 3, 0, 1), (dt.date(2024, 1, 3), 0, 1, 3), (dt.date(2024, 1, 4), 1, 1, 5)]
+    for runs in ([4], [3, 4]):
+        table = scratch()
+        for day in runs:
+            BR.take_in(raw, mapped, table, dt.date(2024, 1, day))
+        report = BR.read_report(spark, table).select(columns).orderBy("landing_date")
+        assert [tuple(row) for row in report.collect()] == wanted
+
+
+def test_bars_are_shuffled_once_for_the_facts_and_once_for_the_changes(spark, bars):
+    fresh = FR.candidate_bars(bars).withColumn("landing_date", utc_day("created_at"))
+    known = spark.createDataFrame([], FR.FACTS)
+    exchanges = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    assert exchanges(FR.changed_facts(fresh, known)) == 1
+    assert exchanges(BR.bar_changes(fresh, known)) == 2  # the second one adds up the counts per landing day
+
+
 def test_batch_outputs_follow_the_last_day(spark, odd):
     out = scratch()
     jobs.daily_batch_refresh(spark, odd, "2024-12-31", out=out)
